@@ -9,6 +9,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ENCODED_WORD = re.compile(r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?=")
 QP_ESCAPE = re.compile(rb"=([0-9A-Fa-f]{2})")
@@ -49,7 +50,7 @@ def decode_encoded_words(value: str | None) -> str | None:
     return "".join(out)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _decode_subject_udf(subjects: pd.Series) -> pd.Series:
     return subjects.map(decode_encoded_words, na_action="ignore")
 

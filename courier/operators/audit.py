@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courier.sources.files import manifest_paths, scan_mail_files
+from courier.sources.journal import CURRENT_VERSIONS_CTE as _C
 
 
 def message_copy_counts(current: DataFrame) -> DataFrame:
@@ -66,3 +67,42 @@ def manifest_coverage(manifest: DataFrame, files: DataFrame, **scan_options) ->
         F.coalesce("scanned", F.lit(False)).alias("scanned"),
         F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
     )
+
+
+# Reference SQL (DuckDB).
+
+MESSAGE_COPY_COUNTS_SQL = _C + """
+SELECT email_id, count(*) AS copies, list_sort(list_distinct(list(mailbox))) AS mailboxes,
+       count(DISTINCT {'sender': sender, 'sent_ts': sent_ts, 'subject': subject,
+                       'recipients': list_sort(list_distinct(recipients))}) = 1 AS consistent
+FROM current_versions WHERE email_id IS NOT NULL GROUP BY email_id HAVING count(*) >= 2
+"""
+
+LATE_JOURNAL_ROWS_SQL = """
+SELECT DISTINCT msg_key, ingest_ts, sent_ts,
+       CAST(floor(epoch_us(ingest_ts) / 1000000) AS BIGINT) - sent_ts AS lag_seconds
+FROM message_log
+WHERE sent_ts IS NOT NULL AND CAST(floor(epoch_us(ingest_ts) / 1000000) AS BIGINT) - sent_ts > 86400
+"""
+
+_LISTED_CTE = """
+WITH listed AS (
+  SELECT CASE WHEN starts_with(u, 'file:///') THEN 'file:/' || substr(u, 9)
+              WHEN starts_with(u, 'file:/') AND NOT starts_with(u, 'file://') THEN u
+              WHEN starts_with(u, '/') AND NOT starts_with(u, '//') THEN 'file:' || u END AS path
+  FROM (SELECT replace(uri, '%20', ' ') AS u FROM mail_manifest))
+"""
+
+MESSAGE_FILE_PATTERN_SQL = "'^file:/archive/[1-8]/[^/]*[.]txt$'"
+
+SCAN_MAIL_FILES_SQL = f"SELECT path, content FROM mail_files WHERE regexp_matches(path, {MESSAGE_FILE_PATTERN_SQL})"
+
+FETCH_MANIFEST_SQL = _LISTED_CTE + "SELECT path, content FROM mail_files WHERE path IN (SELECT path FROM listed)"
+
+MANIFEST_COVERAGE_SQL = _LISTED_CTE + f"""
+, l AS (SELECT path, count(*) AS listings FROM listed GROUP BY path)
+, s AS (SELECT path FROM mail_files WHERE regexp_matches(path, {MESSAGE_FILE_PATTERN_SQL}))
+SELECT coalesce(l.path, s.path) AS path, l.path IS NOT NULL AS listed, s.path IS NOT NULL AS scanned,
+       CAST(coalesce(l.listings, 0) AS BIGINT) AS listings
+FROM l FULL OUTER JOIN s ON l.path = s.path
+"""

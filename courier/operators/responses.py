@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from courier.functions.subjects import reply_key
 from courier.schema import PAIR_COLUMNS, TIMED_PAIR_COLUMNS
+from courier.sources.journal import EMAILS_CTE as _E
 
 
 def reply_keys(emails: DataFrame) -> DataFrame:
@@ -133,13 +134,14 @@ def keyed_response_times(emails: DataFrame) -> DataFrame:
     return with_response_seconds(match_responses_keyed(emails)).select(*TIMED_PAIR_COLUMNS)
 
 
-FASTEST_ORDER = [F.asc("response_seconds"), F.asc("original_key"), F.asc("response_key")]
+def _fastest_order() -> list:
+    return [F.asc("response_seconds"), F.asc("original_key"), F.asc("response_key")]
 
 
 def fastest(timed_pairs: DataFrame, n: int) -> DataFrame:
     """First ``n`` timed pairs by latency, then keys; ``rank`` from 1."""
-    limited = timed_pairs.orderBy(*FASTEST_ORDER).limit(n)
-    ranked = limited.withColumn("rank", F.row_number().over(Window.orderBy(*FASTEST_ORDER)).cast("long"))
+    limited = timed_pairs.orderBy(*_fastest_order()).limit(n)
+    ranked = limited.withColumn("rank", F.row_number().over(Window.orderBy(*_fastest_order())).cast("long"))
     return ranked.select("rank", *TIMED_PAIR_COLUMNS)
 
 
@@ -244,3 +246,86 @@ def approx_response_seconds_quantiles(
         qs, lambda q, i: F.struct(q.alias("quantile"), F.get(F.col("v"), i).cast("long").alias("response_seconds"))
     )
     return agg.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB) over the journal's email table E.
+
+
+def _reply_key_sql(s: str) -> str:
+    return f"CASE WHEN starts_with(lower({s}), 're: ') THEN lower({s}) ELSE 're: ' || lower({s}) END"
+
+
+_PAIRS_CTE = _E + f"""
+, edges AS (SELECT msg_key, sender, unnest(recipients) AS rcpt FROM e WHERE subject IS NOT NULL)
+, exact_pairs AS (
+  SELECT o.msg_key AS original_key, r.msg_key AS response_key, o.email_id AS original_id, r.email_id AS response_id,
+         o.sender AS original_sender, r.sender AS responder, o.subject AS original_subject,
+         r.subject AS response_subject, o.sent_ts AS original_ts, r.sent_ts AS response_ts,
+         {_reply_key_sql('o.subject')} = {_reply_key_sql('r.subject')} AS same_key
+  FROM edges a JOIN edges b ON a.rcpt = b.sender AND a.sender = b.rcpt
+  JOIN e o ON o.msg_key = a.msg_key JOIN e r ON r.msg_key = b.msg_key
+  WHERE r.sender <> o.sender AND r.sent_ts > o.sent_ts AND contains(r.subject, o.subject))
+"""
+
+_PAIR_COLS = ", ".join(PAIR_COLUMNS)
+_TIMED = f"{_PAIR_COLS}, response_ts - original_ts AS response_seconds"
+
+MATCH_RESPONSES_EXACT_SQL = _PAIRS_CTE + f"SELECT {_PAIR_COLS} FROM exact_pairs"
+
+MATCH_RESPONSES_KEYED_SQL = _PAIRS_CTE + f"SELECT {_PAIR_COLS} FROM exact_pairs WHERE same_key"
+
+KEYED_MISSED_PAIRS_SQL = _PAIRS_CTE + f"SELECT {_PAIR_COLS} FROM exact_pairs WHERE NOT same_key"
+
+RESPONSE_TIMES_SQL = _PAIRS_CTE + f"SELECT {_TIMED} FROM exact_pairs"
+
+_FASTEST = """
+SELECT CAST(row_number() OVER (ORDER BY response_seconds, original_key, response_key) AS BIGINT) AS rank, *
+FROM (SELECT {cols} FROM exact_pairs {where}) ORDER BY response_seconds, original_key, response_key LIMIT 5
+"""
+
+FASTEST_RESPONSES_EXACT_SQL = _PAIRS_CTE + _FASTEST.format(cols=_TIMED, where="")
+
+FASTEST_RESPONSES_KEYED_SQL = _PAIRS_CTE + _FASTEST.format(cols=_TIMED, where="WHERE same_key")
+
+COMPARE_RESPONSE_RANKINGS_SQL = _PAIRS_CTE + """
+, x AS (SELECT row_number() OVER (ORDER BY response_ts - original_ts, original_key, response_key) AS rank,
+               original_key, response_key FROM exact_pairs
+        ORDER BY response_ts - original_ts, original_key, response_key LIMIT 5)
+, k AS (SELECT row_number() OVER (ORDER BY response_ts - original_ts, original_key, response_key) AS rank,
+               original_key, response_key FROM exact_pairs WHERE same_key
+        ORDER BY response_ts - original_ts, original_key, response_key LIMIT 5)
+SELECT CAST(coalesce(x.rank, k.rank) AS BIGINT) AS rank,
+       x.original_key AS exact_original_key, x.response_key AS exact_response_key,
+       k.original_key AS keyed_original_key, k.response_key AS keyed_response_key,
+       (x.original_key IS NOT DISTINCT FROM k.original_key AND x.response_key IS NOT DISTINCT FROM k.response_key)
+         AS agrees
+FROM x FULL OUTER JOIN k ON x.rank = k.rank
+"""
+
+RESPONDER_LATENCY_SUMMARY_SQL = _PAIRS_CTE + """
+SELECT responder, count(*) AS responses, min(response_ts - original_ts) AS min_seconds,
+       max(response_ts - original_ts) AS max_seconds
+FROM exact_pairs GROUP BY responder
+"""
+
+ADDRESS_PAIR_REPLY_COUNTS_SQL = _PAIRS_CTE + """
+SELECT original_sender, responder, count(*) AS pairs, min(response_ts - original_ts) AS fastest_seconds
+FROM exact_pairs GROUP BY original_sender, responder
+"""
+
+REPLY_KEYS_SQL = _E + f"SELECT msg_key, sender, {_reply_key_sql('subject')} AS reply_key FROM e"
+
+RECIPIENT_EDGES_SQL = _E + f"""
+SELECT msg_key, sender, unnest(recipients) AS recipient, {_reply_key_sql('subject')} AS reply_key FROM e
+"""
+
+VALID_RESPONSES_SQL = _E + f"""
+, k AS (SELECT *, {_reply_key_sql('subject')} AS rk FROM e WHERE subject IS NOT NULL)
+SELECT o.msg_key AS original_key, r.msg_key AS response_key,
+       contains(r.subject, o.subject) AS contained, r.sent_ts > o.sent_ts AS later,
+       r.sender <> o.sender AS other_sender, list_contains(r.recipients, o.sender) AS answered,
+       contains(r.subject, o.subject) AND r.sent_ts > o.sent_ts AND r.sender <> o.sender
+         AND list_contains(r.recipients, o.sender) AS valid
+FROM k o JOIN k r ON o.rk = r.rk AND o.msg_key <> r.msg_key
+WHERE list_contains(o.recipients, r.sender)
+"""

@@ -13,17 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_RECIPIENTS = F.size("recipients")
+from courier.sources.journal import EMAILS_CTE as _E
+
 
 
 def direct_emails(emails: DataFrame) -> DataFrame:
     """``msg_key`` and ``recipient`` of each message with exactly one distinct recipient."""
-    return emails.where(N_RECIPIENTS == 1).select("msg_key", F.get("recipients", 0).alias("recipient"))
+    return emails.where(F.size("recipients") == 1).select("msg_key", F.get("recipients", 0).alias("recipient"))
 
 
 def broadcast_emails(emails: DataFrame) -> DataFrame:
     """``msg_key`` and ``sender`` of each message with two or more distinct recipients."""
-    return emails.where(N_RECIPIENTS > 1).select("msg_key", "sender")
+    return emails.where(F.size("recipients") > 1).select("msg_key", "sender")
 
 
 def direct_counts(emails: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def top_direct_recipients_by_year(emails: DataFrame, n: int = 3) -> DataFrame:
     """
     year = F.year(send_day(F.col("sent_ts")))
     counts = (
-        emails.where(N_RECIPIENTS == 1)
+        emails.where(F.size("recipients") == 1)
         .select(year.alias("year"), F.get("recipients", 0).alias("recipient"))
         .groupBy("year", "recipient")
         .agg(F.count(F.lit(1)).alias("direct_count"))
@@ -157,7 +158,7 @@ def approx_distinct_correspondents(emails: DataFrame, exact_below: int = 128, rs
     ``exact_below`` are recounted exactly from distinct (sender, recipient)
     pairs; the semi-join keeps the hot senders out of that second pass.
     """
-    edges = emails.where(N_RECIPIENTS > 0).select("sender", F.explode("recipients").alias("recipient"))
+    edges = emails.where(F.size("recipients") > 0).select("sender", F.explode("recipients").alias("recipient"))
     estimates = edges.groupBy("sender").agg(F.approx_count_distinct("recipient", rsd).alias("estimate"))
     small = estimates.where(F.col("estimate") <= exact_below).select("sender")
     exact = (
@@ -169,3 +170,79 @@ def approx_distinct_correspondents(emails: DataFrame, exact_below: int = 128, rs
     return estimates.join(exact, "sender", "left").select(
         "sender", F.coalesce("exact", "estimate").cast("long").alias("estimated_recipients")
     )
+
+
+# Reference SQL (DuckDB) over the journal's email table E.
+
+DIRECT_EMAILS_SQL = _E + "SELECT msg_key, recipients[1] AS recipient FROM e WHERE len(recipients) = 1"
+
+BROADCAST_EMAILS_SQL = _E + "SELECT msg_key, sender FROM e WHERE len(recipients) > 1"
+
+DIRECT_COUNTS_SQL = (
+    _E + "SELECT recipients[1] AS recipient, count(*) AS direct_count FROM e WHERE len(recipients) = 1 GROUP BY 1"
+)
+
+BROADCAST_COUNTS_SQL = (
+    _E + "SELECT sender, count(*) AS broadcast_count FROM e WHERE len(recipients) > 1 GROUP BY 1"
+)
+
+TOP_DIRECT_RECIPIENTS_SQL = _E + """
+SELECT CAST(row_number() OVER (ORDER BY direct_count DESC, recipient) AS BIGINT) AS rank, recipient, direct_count
+FROM (SELECT recipients[1] AS recipient, count(*) AS direct_count FROM e WHERE len(recipients) = 1 GROUP BY 1)
+ORDER BY direct_count DESC, recipient LIMIT 3
+"""
+
+TOP_BROADCAST_SENDERS_SQL = _E + """
+SELECT CAST(row_number() OVER (ORDER BY broadcast_count DESC, sender) AS BIGINT) AS rank, sender, broadcast_count
+FROM (SELECT sender, count(*) AS broadcast_count FROM e WHERE len(recipients) > 1 GROUP BY 1)
+ORDER BY broadcast_count DESC, sender LIMIT 3
+"""
+
+APPROX_TOP_DIRECT_RECIPIENTS_SQL = _E + """
+SELECT CAST(row_number() OVER (ORDER BY c DESC, recipient) AS BIGINT) AS rank, recipient, c AS estimated_count
+FROM (SELECT recipients[1] AS recipient, count(*) AS c FROM e WHERE len(recipients) = 1 GROUP BY 1)
+ORDER BY c DESC, recipient LIMIT 3
+"""
+
+APPROX_TOP_BROADCAST_SENDERS_SQL = _E + """
+SELECT CAST(row_number() OVER (ORDER BY c DESC, sender) AS BIGINT) AS rank, sender, c AS estimated_count
+FROM (SELECT sender, count(*) AS c FROM e WHERE len(recipients) > 1 GROUP BY 1)
+ORDER BY c DESC, sender LIMIT 3
+"""
+
+MAIL_CLASS_COUNTS_SQL = _E + """
+SELECT CASE len(recipients) WHEN 0 THEN 'none' WHEN 1 THEN 'direct' ELSE 'broadcast' END AS class,
+       count(*) AS messages
+FROM e GROUP BY 1
+"""
+
+DAILY_MAIL_VOLUME_SQL = _E + """
+SELECT DATE '1970-01-01' + CAST(floor(sent_ts / 86400) AS INTEGER) AS day,
+       count(*) AS messages,
+       count(*) FILTER (WHERE len(recipients) = 1) AS direct_messages,
+       count(*) FILTER (WHERE len(recipients) > 1) AS broadcast_messages,
+       count(*) FILTER (WHERE len(recipients) = 0) AS no_recipient_messages
+FROM e GROUP BY 1
+"""
+
+ADDRESS_ACTIVITY_SQL = _E + """
+SELECT address, CAST(sum(sent) AS BIGINT) AS sent, CAST(sum(sent_broadcast) AS BIGINT) AS sent_broadcast,
+       CAST(sum(received_direct) AS BIGINT) AS received_direct,
+       CAST(sum(received_broadcast) AS BIGINT) AS received_broadcast
+FROM (
+  SELECT sender AS address, 1 AS sent, CAST(len(recipients) > 1 AS INTEGER) AS sent_broadcast,
+         0 AS received_direct, 0 AS received_broadcast FROM e
+  UNION ALL
+  SELECT unnest(recipients), 0, 0, CAST(len(recipients) = 1 AS INTEGER), CAST(len(recipients) > 1 AS INTEGER) FROM e)
+GROUP BY address
+"""
+
+TOP_DIRECT_RECIPIENTS_BY_YEAR_SQL = _E + """
+SELECT CAST(year AS INTEGER) AS year, CAST(rank AS INTEGER) AS rank, recipient, direct_count FROM (
+  SELECT year, recipient, direct_count,
+         row_number() OVER (PARTITION BY year ORDER BY direct_count DESC, recipient) AS rank
+  FROM (SELECT year(DATE '1970-01-01' + CAST(floor(sent_ts / 86400) AS INTEGER)) AS year,
+               recipients[1] AS recipient, count(*) AS direct_count
+        FROM e WHERE len(recipients) = 1 GROUP BY 1, 2))
+WHERE rank <= 3
+"""

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from courier.plans.archive import three_answers
 from courier.schema import JOURNAL_COLUMNS
-from courier.sources.journal import current_versions, journal_emails, journal_rejects
+from courier.sources.journal import (
+    CURRENT_VERSIONS_SQL,
+    EMAILS_CTE,
+    current_versions,
+    journal_emails,
+    journal_rejects,
+)
 from courier.sources.sinks import write_table
 from courier.sources.versioned import VersionedTable
 
@@ -43,3 +49,34 @@ def upsert_message_log(batch: DataFrame, table: VersionedTable) -> DataFrame:
     merged = merge_latest(table.read(), batch)
     return table.commit(merged)
 
+
+
+# Reference SQL (DuckDB).
+
+UPSERT_MESSAGE_LOG_SQL = CURRENT_VERSIONS_SQL
+
+MAIL_LOG_REPORT_SQL = EMAILS_CTE + """
+, pairs AS (
+  SELECT o.msg_key AS original_key, r.msg_key AS response_key, r.sent_ts - o.sent_ts AS response_seconds
+  FROM (SELECT msg_key, sender, unnest(recipients) AS rcpt FROM e WHERE subject IS NOT NULL) a
+  JOIN (SELECT msg_key, sender, unnest(recipients) AS rcpt FROM e WHERE subject IS NOT NULL) b
+    ON a.rcpt = b.sender AND a.sender = b.rcpt
+  JOIN e o ON o.msg_key = a.msg_key JOIN e r ON r.msg_key = b.msg_key
+  WHERE r.sender <> o.sender AND r.sent_ts > o.sent_ts AND contains(r.subject, o.subject)
+    AND (CASE WHEN starts_with(lower(o.subject), 're: ') THEN lower(o.subject) ELSE 're: ' || lower(o.subject) END)
+      = (CASE WHEN starts_with(lower(r.subject), 're: ') THEN lower(r.subject) ELSE 're: ' || lower(r.subject) END))
+, d AS (SELECT recipients[1] AS address, count(*) AS count FROM e WHERE len(recipients) = 1 GROUP BY 1
+        ORDER BY count DESC, address LIMIT 3)
+, b AS (SELECT sender AS address, count(*) AS count FROM e WHERE len(recipients) > 1 GROUP BY 1
+        ORDER BY count DESC, address LIMIT 3)
+, f AS (SELECT * FROM pairs ORDER BY response_seconds, original_key, response_key LIMIT 5)
+SELECT 'direct' AS question, CAST(row_number() OVER (ORDER BY count DESC, address) AS BIGINT) AS rank,
+       address, count, NULL::VARCHAR AS original_key, NULL::VARCHAR AS response_key,
+       NULL::BIGINT AS response_seconds FROM d
+UNION ALL
+SELECT 'broadcast', CAST(row_number() OVER (ORDER BY count DESC, address) AS BIGINT), address, count,
+       NULL, NULL, NULL FROM b
+UNION ALL
+SELECT 'response', CAST(row_number() OVER (ORDER BY response_seconds, original_key, response_key) AS BIGINT),
+       NULL, NULL, original_key, response_key, response_seconds FROM f
+"""

@@ -57,3 +57,25 @@ def journal_rejects(current: DataFrame) -> DataFrame:
 def emails_from_journal(journal: DataFrame) -> DataFrame:
     """E straight from journal rows."""
     return journal_emails(current_versions(journal)).select(*EMAIL_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# CURRENT_VERSIONS_SQL and EMAILS_CTE define the current versions and E.
+CURRENT_VERSIONS_CTE = """
+WITH current_versions AS (
+  SELECT msg_key, email_id, mailbox, sender, recipients, subject, sent_ts, ingest_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY ingest_ts DESC) AS rn FROM message_log)
+  WHERE rn = 1)
+"""
+
+EMAILS_CTE = (
+    CURRENT_VERSIONS_CTE
+    + """, e AS (
+  SELECT msg_key, email_id, sender, list_sort(list_distinct(recipients)) AS recipients, subject, sent_ts
+  FROM current_versions WHERE sender IS NOT NULL AND sent_ts IS NOT NULL)
+"""
+)
+
+EMAILS_SQL = EMAILS_CTE + "SELECT msg_key, email_id, sender, recipients, subject, sent_ts FROM e"
+
+CURRENT_VERSIONS_SQL = CURRENT_VERSIONS_CTE + "SELECT * FROM current_versions"
