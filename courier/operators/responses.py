@@ -100,16 +100,26 @@ def exact_pairs_with_keys(emails: DataFrame) -> DataFrame:
     return _address_join(o, r).select(*PAIR_COLUMNS, same)
 
 
+def match_exact_between(originals: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exhaustive pairs with the original taken from ``originals`` and the response from ``candidates``."""
+    return _address_join(_originals(originals, False), _responses(candidates, False)).select(*PAIR_COLUMNS)
+
+
+def match_keyed_between(originals: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Keyed pairs with the original taken from ``originals`` and the response from ``candidates``."""
+    o = _originals(originals, with_key=True)
+    r = _responses(candidates, with_key=True)
+    return _address_join(o, r, o["o_reply_key"] == r["r_reply_key"]).select(*PAIR_COLUMNS)
+
+
 def match_responses_exact(emails: DataFrame) -> DataFrame:
     """Every ordered pair (o, r) where r answers o; no time limit, no first-reply rule."""
-    return _address_join(_originals(emails, False), _responses(emails, False)).select(*PAIR_COLUMNS)
+    return match_exact_between(emails, emails)
 
 
 def match_responses_keyed(emails: DataFrame) -> DataFrame:
     """Pairs the reply-key shortcut finds: equal reply keys and every response condition."""
-    o = _originals(emails, with_key=True)
-    r = _responses(emails, with_key=True)
-    return _address_join(o, r, o["o_reply_key"] == r["r_reply_key"]).select(*PAIR_COLUMNS)
+    return match_keyed_between(emails, emails)
 
 
 def keyed_missed_pairs(emails: DataFrame) -> DataFrame:
