@@ -35,32 +35,33 @@ DATE_PATTERN = (
 )
 
 
-def _part(value: Column, idx: int) -> Column:
-    return F.regexp_extract(value, DATE_PATTERN, idx)
+def date_parts(date_hdr: Column) -> Column:
+    """The seven fields of a Date value (day, month, year, hour, minute, second, zone), or null.
 
+    One regex pass rewrites a matching value into its fields separated by
+    spaces (an absent second is empty); split then yields the array.
+    """
+    fields = F.regexp_replace(date_hdr, DATE_PATTERN, "$1 $2 $3 $4 $5 $6 $7")
+    return F.when(date_hdr.rlike(DATE_PATTERN), F.split(fields, " "))
 
-def _number(value: Column, idx: int) -> Column:
-    return _part(value, idx).try_cast("int")
 
-
-def epoch_seconds(date_hdr: Column) -> Column:
-    """Whole seconds since 1970-01-01 UTC of a Date value, offset applied, or null."""
-    matched = date_hdr.rlike(DATE_PATTERN)
-    month = ((F.instr(F.lit(MONTHS), F.upper(_part(date_hdr, 2))) + 2) / 3).cast("int")
-    year_text = _part(date_hdr, 3)
+def epoch_from_parts(parts: Column) -> Column:
+    """Epoch seconds from :func:`date_parts`; null for impossible dates or a null input."""
+    field = lambda i: F.get(parts, i)
+    number = lambda i: F.nullif(field(i), F.lit("")).try_cast("int")
+    month = ((F.instr(F.lit(MONTHS), F.upper(field(1))) + 2) / 3).cast("int")
+    year_text = field(2)
     year_num = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 4, year_num)
         .when(year_num < 50, year_num + 2000)
         .otherwise(year_num + 1900)
     )
-    second = F.coalesce(_number(date_hdr, 6), F.lit(0))
+    second = F.coalesce(number(5), F.lit(0))
     # Local wall-clock time as a zone-free timestamp; null for impossible dates
     # such as 30 February or hour 24.  Second 60 rolls into the next minute.
-    local = F.try_make_timestamp_ntz(
-        year, month, _number(date_hdr, 1), _number(date_hdr, 4), _number(date_hdr, 5), second
-    )
-    zone = F.upper(_part(date_hdr, 7))
+    local = F.try_make_timestamp_ntz(year, month, number(0), number(3), number(4), second)
+    zone = F.upper(field(6))
     zone_minutes = F.substring(zone, 4, 2).try_cast("int")
     numeric_offset = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1) * (
         F.substring(zone, 2, 2).try_cast("int") * 3600 + zone_minutes * 60
@@ -68,8 +69,12 @@ def epoch_seconds(date_hdr: Column) -> Column:
     named = F.lit(None).cast("int")
     for name, hours in ZONE_HOURS.items():
         named = F.when(zone == name, F.lit(hours * 3600)).otherwise(named)
-    is_numeric = zone.rlike(r"^[+-]")
+    is_numeric = zone.startswith("+") | zone.startswith("-")
     offset = F.when(is_numeric, F.when(zone_minutes <= 59, numeric_offset)).otherwise(named)
     days = F.date_diff(local.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = days * 86400 + F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local) - offset
-    return F.when(matched, seconds)
+    return days * 86400 + F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local) - offset
+
+
+def epoch_seconds(date_hdr: Column) -> Column:
+    """Whole seconds since 1970-01-01 UTC of a Date value, offset applied, or null."""
+    return epoch_from_parts(date_parts(date_hdr))

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courier.functions.dates import epoch_seconds
+from courier.functions.dates import date_parts, epoch_from_parts, epoch_seconds
 from courier.functions.headers import (
     address_set,
     first_address,
     first_value,
     header_block,
     header_values,
+    is_valid_address,
     joined_values,
+    split_addresses,
 )
 from courier.functions.subjects import decode_subject as decode_subject_column
 from courier.functions.text import message_text
@@ -88,14 +90,34 @@ def parse_sent_time(headers: DataFrame) -> DataFrame:
 
 
 def parse_with_reasons(raw_emails: DataFrame) -> DataFrame:
-    """Every message as an email row plus ``reason``: null when kept, else ``bad_sender`` or ``bad_date``."""
-    parsed = read_headers(raw_emails).select(
+    """Every message as an email row plus ``reason``: null when kept, else ``bad_sender`` or ``bad_date``.
+
+    The work is staged in three projections so each costly expression (the
+    date regex, the address splits) runs once per row; Catalyst does not merge
+    projections that would repeat a non-trivial expression.
+    """
+    headers = read_headers(raw_emails)
+    sender_source = F.when(F.col("from_hdr").isNotNull(), F.col("from_hdr")).otherwise(F.col("sender_hdr"))
+    values = F.filter(F.array("to_hdr", "cc_hdr", "bcc_hdr"), lambda v: v.isNotNull())
+    staged = headers.select(
+        "msg_key",
+        "email_id",
+        F.get(split_addresses(sender_source), 0).alias("_sender"),
+        F.flatten(F.transform(values, split_addresses)).alias("_pieces"),
+        "subject",
+        date_parts(F.col("date_hdr")).alias("_date"),
+    )
+    pieces = F.col("_pieces")
+    empty = F.array().cast("array<string>")
+    parsed = staged.select(
         "msg_key",
         "email_id",
-        sender_column().alias("sender"),
-        recipients_column().alias("recipients"),
+        F.when(is_valid_address(F.col("_sender")), F.col("_sender")).alias("sender"),
+        F.when((F.size(pieces) > 0) & F.forall(pieces, is_valid_address), F.array_sort(F.array_distinct(pieces)))
+        .otherwise(empty)
+        .alias("recipients"),
         decode_subject_column(F.col("subject")).alias("subject"),
-        epoch_seconds(F.col("date_hdr")).alias("sent_ts"),
+        epoch_from_parts(F.col("_date")).alias("sent_ts"),
     )
     reason = F.when(F.col("sender").isNull(), F.lit("bad_sender")).when(F.col("sent_ts").isNull(), F.lit("bad_date"))
     return parsed.withColumn("reason", reason)
