@@ -34,6 +34,23 @@ def message_copy_counts(current: DataFrame) -> DataFrame:
     return grouped.select("email_id", "copies", "mailboxes", F.col("lo").eqNullSafe(F.col("hi")).alias("consistent"))
 
 
+def duplicate_message_files(selected: DataFrame) -> DataFrame:
+    """Message files whose bytes equal another file's: path, sha256, copies and the least such path.
+
+    Ingest never deduplicates, so copies stored under two names count twice;
+    this shows them.  Digests are grouped with a partial aggregate and joined
+    back, so even one digest shared by a third of all files (say, empty files)
+    is never gathered into a single list.
+    """
+    digests = selected.select("path", F.sha2(F.col("content"), 256).alias("sha256"))
+    groups = (
+        digests.groupBy("sha256")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
+        .where(F.col("copies") >= 2)
+    )
+    return digests.join(groups, "sha256").select("path", "sha256", "copies", "first_path")
+
+
 def epoch_seconds_floor(ts: F.Column) -> F.Column:
     """Whole epoch seconds of a timestamp, fractions dropped toward the past."""
     micros = F.unix_micros(ts)
@@ -99,6 +116,12 @@ SCAN_MAIL_FILES_SQL = f"SELECT path, content FROM mail_files WHERE regexp_matche
 
 FETCH_MANIFEST_SQL = _LISTED_CTE + "SELECT path, content FROM mail_files WHERE path IN (SELECT path FROM listed)"
 
+DUPLICATE_MESSAGE_FILES_SQL = f"""
+WITH d AS (SELECT path, sha256(content) AS sha256 FROM mail_files WHERE regexp_matches(path, {MESSAGE_FILE_PATTERN_SQL}))
+, g AS (SELECT sha256, count(*) AS copies, min(path) AS first_path FROM d GROUP BY sha256 HAVING count(*) >= 2)
+SELECT d.path, d.sha256, g.copies, g.first_path FROM d JOIN g USING (sha256)
+"""
+
 MANIFEST_COVERAGE_SQL = _LISTED_CTE + f"""
 , l AS (SELECT path, count(*) AS listings FROM listed GROUP BY path)
 , s AS (SELECT path FROM mail_files WHERE regexp_matches(path, {MESSAGE_FILE_PATTERN_SQL}))

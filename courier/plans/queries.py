@@ -100,6 +100,10 @@ def manifest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.manifest_coverage(manifest, files)
 
 
+def duplicate_message_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.duplicate_message_files(scan_mail_files(spark, tables_dir))
+
+
 def _file_digest(path: str, content: bytes) -> tuple:
     import hashlib
 
