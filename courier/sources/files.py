@@ -117,6 +117,52 @@ def fetch_manifest(manifest: DataFrame, files: DataFrame, check: bool = True) ->
     return files.join(listed, "path", "left_semi").select("path", "content")
 
 
+def _storage_uri(path: str) -> str:
+    """A percent-encoded URI pyarrow understands for a listing path (``file:/x`` -> ``file:///x``)."""
+    from urllib.parse import quote
+
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = "file://" + path[len("file:") :]
+    scheme, sep, rest = path.partition("://")
+    return scheme + sep + quote(rest, safe="/:@")
+
+
+def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Read the bytes of every distinct file a manifest names, on the executors.
+
+    Only the normalised paths are shuffled (to drop repeats and spread the
+    work); each task then opens its files through ``pyarrow.fs``, which
+    handles local, HDFS and S3 URIs.  A file that cannot be read fails the
+    task and, after Spark's retries, the job.  Output: ``path``,
+    ``modification_time``, ``length``, ``content``, like a listing.
+    """
+    paths = manifest_paths(manifest).select("path")
+    if partitions:
+        paths = paths.repartition(partitions, "path")
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                if path is None:
+                    raise MissingFileError("a manifest URI names no file")
+                filesystem, inner = pafs.FileSystem.from_uri(_storage_uri(path))
+                info = filesystem.get_file_info(inner)
+                if info.type != pafs.FileType.File:
+                    raise MissingFileError(f"manifest names a file that does not exist: {path}")
+                with filesystem.open_input_stream(inner) as stream:
+                    content = stream.read()
+                rows.append((path, info.mtime_ns // 1000, len(content), content))
+            frame = pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
+            frame["modification_time"] = pd.to_datetime(frame["modification_time"].astype("int64"), unit="us", utc=True)
+            yield frame
+
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    return paths.mapInPandas(fetch, schema)
+
+
 def map_files(
     files: DataFrame,
     fn: Callable[[str, bytes], tuple | dict],

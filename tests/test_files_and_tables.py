@@ -97,3 +97,22 @@ def test_ingest_manifest_job(spark, small_dir, out_dir):
     listed = fs.fetch_manifest(manifest, files).select("path")
     keys = result.emails.select(F.col("msg_key").alias("path")).unionByName(result.quarantine.select("path"))
     assert sorted(keys.collect()) == sorted(listed.collect())
+
+
+def test_read_listed_files_from_storage(spark, out_dir):
+    import os
+
+    folder = os.path.join(out_dir, "archive", "1")
+    os.makedirs(folder)
+    names = {"a.txt": b"From: a@example.com\n\nbody\n", "s p.txt": b"", "_u.txt": b"\xff\xfe"}
+    for name, data in names.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    root = os.path.join(out_dir, "archive")
+    uris = [f"file://{root}/1/a.txt", f"file:{root}/1/a.txt", f"{root}/1/s%20p.txt", f"file://{root}/1/_u.txt"]
+    manifest = spark.createDataFrame([(u,) for u in uris], "uri string")
+    got = {r.path: (bytes(r.content), r.length) for r in fs.read_listed_files(manifest, 2).collect()}
+    assert got == {f"file:{root}/1/{n}": (d, len(d)) for n, d in names.items()}
+    missing = spark.createDataFrame([(f"{root}/1/none.txt",)], "uri string")
+    with pytest.raises(Exception, match="does not exist"):
+        fs.read_listed_files(missing).collect()
