@@ -208,10 +208,14 @@ class PairLogSink:
 
     def _pairs_touching(self, emails: DataFrame, touched: DataFrame) -> DataFrame:
         mine = emails.join(touched, "msg_key", "left_semi")
+        # A partner of a touched message m is sent by one of m's recipients
+        # (as m's response, or as the original m answers), so only those
+        # senders' messages are matched; there is still no time limit.
+        partners = emails.join(
+            mine.select(F.explode("recipients").alias("sender")).distinct(), "sender", "left_semi"
+        )
         between = responses.match_keyed_between if self.kind == "keyed" else responses.match_exact_between
-        # Pairs whose original or whose response changed: each side is matched
-        # against the whole current table, so there is no time limit.
-        pairs = between(mine, emails).unionByName(between(emails, mine)).dropDuplicates(
+        pairs = between(mine, partners).unionByName(between(partners, mine)).dropDuplicates(
             ["original_key", "response_key"]
         )
         return responses.with_response_seconds(pairs)
