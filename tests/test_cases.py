@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courier.operators import ingest, responses, traffic
 from courier.schema import EMAIL_SCHEMA
 
+# Made-up messages for these tests; the "bad byte" variant is corrupted on purpose.
 BASE = (
     "Message-ID: <1@example.com>\n"
     "Date: Fri, 26 Oct 2001 09:22:54 -0700 (PDT)\n"

@@ -11,6 +11,7 @@ from courier.sources import files as fs
 from courier.sources.sinks import materialize_result
 from courier.sources.versioned import VersionedTable
 
+# A made-up archive listing for the tests.
 TREE = {
     "file:/archive/1/a.txt": True,
     "file:/archive/8/b.txt": True,
@@ -104,6 +105,7 @@ def test_read_listed_files_from_storage(spark, out_dir):
 
     folder = os.path.join(out_dir, "archive", "1")
     os.makedirs(folder)
+    # Made-up files, one with bytes that are not valid UTF-8 on purpose.
     names = {"a.txt": b"From: a@example.com\n\nbody\n", "s p.txt": b"", "_u.txt": b"\xff\xfe"}
     for name, data in names.items():
         with open(os.path.join(folder, name), "wb") as f:
