@@ -118,3 +118,20 @@ def test_read_listed_files_from_storage(spark, out_dir):
     missing = spark.createDataFrame([(f"{root}/1/none.txt",)], "uri string")
     with pytest.raises(Exception, match="does not exist"):
         fs.read_listed_files(missing).collect()
+
+
+def test_binary_file_scan_of_a_folder_tree(spark, out_dir):
+    import os
+
+    # A made-up archive on disk.
+    layout = {"1/a.txt": b"x", "8/b.txt": b"y", "1/s p.txt": b"z", "1/a.cats": b"c", "1/B.TXT": b"u",
+              "1/sub/n.txt": b"n", "2/d.txt/in.txt": b"i", "9/z.txt": b"9"}
+    for rel, data in layout.items():
+        path = os.path.join(out_dir, "archive", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+    root = f"file:{out_dir}/archive"
+    listing = fs.read_binary_files(spark, root)
+    got = {r.path for r in fs.scan_mail_files(listing, root=root).collect()}
+    assert got == {f"{root}/1/a.txt", f"{root}/8/b.txt", f"{root}/1/s p.txt"}
