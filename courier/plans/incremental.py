@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courier.operators.ingest import decode_text, parse_with_reasons
 from courier.plans.archive import IngestResult, check_partition
 from courier.schema import EMAIL_COLUMNS
-from courier.sources.files import is_message_path
+from courier.sources.files import is_message_path, keep_listed
 from courier.sources.sinks import write_table
 
 FILE_IDENTITY = ["path", "modification_time", "length"]
@@ -35,8 +35,12 @@ def incremental_ingest(
     select = lambda listing: listing.where(is_message_path(F.col("path"), **scan_options))
     before = select(previous_listing).select(*FILE_IDENTITY)
     now = select(current_listing)
-    unchanged = now.select(*FILE_IDENTITY).join(before, FILE_IDENTITY, "left_semi").select("path")
-    fresh = now.join(before, FILE_IDENTITY, "left_anti").select("path", "content")
+    # Compare listings on identity columns only; file bytes are read just for
+    # the new or changed files, through a size-checked broadcast filter.
+    identity = now.select(*FILE_IDENTITY)
+    unchanged = identity.join(before, FILE_IDENTITY, "left_semi").select("path")
+    fresh_paths = identity.join(before, FILE_IDENTITY, "left_anti").select("path")
+    fresh = keep_listed(now, fresh_paths).select("path", "content")
 
     parsed = write_table(parse_with_reasons(decode_text(fresh)), f"{out_dir}/parsed")
     kept_emails = previous.emails.join(unchanged.withColumnRenamed("path", "msg_key"), "msg_key", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courier.operators.ingest import decode_text, parse_with_reasons
 from courier.schema import EMAIL_COLUMNS
-from courier.sources.files import is_message_path, uri_to_path, MissingFileError
+from courier.sources.files import MissingFileError, is_message_path, keep_listed, uri_to_path
 
 
 class IngestSink:
@@ -71,9 +71,10 @@ def stream_ingest_manifest(uri_stream: DataFrame, files: DataFrame, sink: Ingest
     paths = uri_stream.select(uri_to_path(F.col("uri")).alias("path"), "uri").dropDuplicates(["path"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        missing = batch.join(files.select("path"), "path", "left_anti").select("uri").limit(5).collect()
+        found = keep_listed(files.select("path"), batch.select("path"))
+        missing = batch.join(found, "path", "left_anti").select("uri").limit(5).collect()
         if missing:
             raise MissingFileError(f"manifest names files that do not exist, e.g. {[r.uri for r in missing]}")
-        sink.write(files.join(batch.select("path"), "path", "left_semi").select("path", "content"), batch_id)
+        sink.write(keep_listed(files, batch.select("path")).select("path", "content"), batch_id)
 
     _run(paths, handle, checkpoint)
