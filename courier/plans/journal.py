@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courier.plans.archive import three_answers
 from courier.schema import JOURNAL_COLUMNS
