@@ -1,68 +1,58 @@
-"""Subject decoding (RFC 2047 encoded words) and the reply key."""
+"""Subject decoding (RFC 2047 encoded words) and the reply key, as JVM column expressions.
 
-from __future__ import annotations
+An encoded word is ``=?charset?B?base64?=`` or ``=?charset?Q?text?=`` (in Q,
+``_`` is a space and ``=XX`` a byte).  Each is replaced by its text, and white
+space between two adjacent encoded words is removed.  Subjects without ``=?``
+are returned unchanged without any of this work.  UTF-8, ISO-8859-1 and
+US-ASCII words are decoded (invalid UTF-8 bytes become U+FFFD); a word in
+another charset, or with a malformed payload, is kept as written.
+"""
 
-import base64
-import binascii
-import re
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-ENCODED_WORD = re.compile(r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?=")
-QP_ESCAPE = re.compile(rb"=([0-9A-Fa-f]{2})")
-
 
-def _decode_word(charset: str, encoding: str, payload: str) -> str | None:
-    charset = charset.split("*", 1)[0]
-    try:
-        if encoding in "Bb":
-            raw = base64.b64decode(payload + "=" * (-len(payload) % 4), validate=True)
-        else:
-            raw = QP_ESCAPE.sub(lambda m: bytes([int(m.group(1), 16)]), payload.replace("_", " ").encode("ascii"))
-        return raw.decode(charset, "replace")
-    except (binascii.Error, LookupError, UnicodeEncodeError, ValueError):
-        return None
+ENCODED_WORD = r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?="
+# A subject splits into encoded words, runs without '=', and single '='.
+TOKEN = r"=\?[^?\s]+\?[BbQq]\?[^?\s]*\?=|[^=]+|="
+WHOLE_WORD = f"^{ENCODED_WORD}$"
+
+# Charsets decoded here, upper-cased as they appear in encoded words.
+UTF8_NAMES = ["UTF-8", "UTF8"]
+LATIN1_NAMES = ["ISO-8859-1", "ISO8859-1", "LATIN1", "US-ASCII", "ASCII"]
+
+
+def _word_text(word: Column) -> Column:
+    """Text of one encoded word, or the word itself when it cannot be decoded."""
+    charset = F.upper(F.substring_index(F.regexp_extract(word, ENCODED_WORD, 1), "*", 1))
+    encoding = F.upper(F.regexp_extract(word, ENCODED_WORD, 2))
+    payload = F.regexp_extract(word, ENCODED_WORD, 3)
+    padded = F.concat(payload, F.repeat(F.lit("="), F.pmod(-F.length(payload), F.lit(4))))
+    b_bytes = F.try_to_binary(padded, F.lit("base64"))
+    q_units = F.regexp_extract_all(F.replace(payload, F.lit("_"), F.lit(" ")), F.lit("(=[0-9A-Fa-f]{2}|.)"), 1)
+    q_hex = F.array_join(
+        F.transform(q_units, lambda u: F.when(F.length(u) == 3, F.substring(u, 2, 2)).otherwise(F.hex(u))), ""
+    )
+    raw = F.when(encoding == "B", b_bytes).otherwise(F.unhex(q_hex))
+    text = F.when(charset.isin(*UTF8_NAMES), F.make_valid_utf8(raw.cast("string"))).when(
+        charset.isin(*LATIN1_NAMES), F.decode(raw, "ISO-8859-1")
+    )
+    return F.coalesce(text, word)
 
 
-def decode_encoded_words(value: str | None) -> str | None:
-    """Replace each encoded word by its text; white space between two encoded words goes."""
-    if value is None or "=?" not in value:
-        return value
-    out: list[str] = []
-    pos = 0
-    previous_was_word = False
-    for match in ENCODED_WORD.finditer(value):
-        decoded = _decode_word(*match.groups())
-        gap = value[pos : match.start()]
-        if decoded is None:
-            out.append(gap + match.group(0))
-            previous_was_word = False
-        else:
-            if not (previous_was_word and gap.strip(" \t") == ""):
-                out.append(gap)
-            out.append(decoded)
-            previous_was_word = True
-        pos = match.end()
-    out.append(value[pos:])
-    return "".join(out)
-
-
-@F.pandas_udf(StringType())
-def _decode_subject_udf(subjects: pd.Series) -> pd.Series:
-    return subjects.map(decode_encoded_words, na_action="ignore")
+def decode_subject(subject: Column) -> Column:
+    """Readable subject text; null stays null and '' stays ''."""
+    tokens = F.regexp_extract_all(subject, F.lit(TOKEN), 0)
 
+    def is_word(t: Column) -> Column:
+        return F.coalesce(t.rlike(WHOLE_WORD), F.lit(False))
 
-def decode_subject(subject: Column) -> Column:
-    """Readable subject text; null stays null and '' stays ''.
+    def rewrite(t: Column, i: Column) -> Column:
+        between_words = t.rlike(r"^[ \t]+$") & is_word(F.get(tokens, i - 1)) & is_word(F.get(tokens, i + 1))
+        return F.when(is_word(t), _word_text(t)).when(between_words, F.lit("")).otherwise(t)
 
-    Only values containing ``=?`` are sent to Python (others pass as null, so
-    the Arrow batches stay small); the rest never leave the JVM.
-    """
-    encoded = F.when(subject.contains("=?"), subject)
-    return F.coalesce(_decode_subject_udf(encoded), subject)
+    return F.when(subject.contains("=?"), F.array_join(F.transform(tokens, rewrite), "")).otherwise(subject)
 
 
 def reply_key(subject: Column) -> Column:

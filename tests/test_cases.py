@@ -80,6 +80,14 @@ VARIANTS = {
         _swap(BASE, "Subject: Plan", "Subject: =?UTF-8?B?Q2Fm?= =?UTF-8?Q?=C3=A9_x?= tail"),
         ("<1@example.com>", "a@example.com", ALL, "Café x tail", 1004113374),
     ),
+    "latin1 word": (
+        _swap(BASE, "Subject: Plan", "Subject: Re: =?ISO-8859-1?Q?caf=E9?= plan"),
+        ("<1@example.com>", "a@example.com", ALL, "Re: café plan", 1004113374),
+    ),
+    "malformed word": (
+        _swap(BASE, "Subject: Plan", "Subject: =?UTF-8?B?###?= x =?X-UNKNOWN?Q?a?="),
+        ("<1@example.com>", "a@example.com", ALL, "=?UTF-8?B?###?= x =?X-UNKNOWN?Q?a?=", 1004113374),
+    ),
     "no date": (_swap(BASE, "Date: Fri, 26 Oct 2001 09:22:54 -0700 (PDT)\n", ""), "bad_date"),
     "junk date": (_swap(BASE, "Date: Fri, 26 Oct 2001 09:22:54 -0700 (PDT)", "Date: junk"), "bad_date"),
 }

@@ -153,6 +153,16 @@ def test_plans_have_no_nested_loops_or_python(spark, corpora):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_ingest_plan_has_no_python(spark, small_dir):
+    from courier.operators import ingest
+    from courier.sources.files import scan_mail_files
+
+    files = spark.read.parquet(f"{small_dir}/mail_files.parquet")
+    parsed = ingest.parse_with_reasons(ingest.decode_text(scan_mail_files(files)))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
 def test_top_n_ties_break_by_address(spark):
     from courier.schema import EMAIL_SCHEMA
 
