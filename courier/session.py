@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Iterative operators cut their lineage there with ``DataFrame.checkpoint``
-    and jobs may write intermediate tables below it.  A missing setting is an
-    error: a machine-local fallback would break on a cluster.
+    and jobs write their tables below it.  On a cluster a missing setting is an
+    error, since a machine-local folder would not be visible to every
+    executor; only a local-mode session without one gets a fresh temporary
+    folder.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="run-")
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
 
 
