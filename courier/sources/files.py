@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courier.operators.keys import filter_by_keys
+
 DEFAULT_ROOT = "file:/archive"
 DEFAULT_DIRS = "[1-8]"
 DEFAULT_SUFFIX = ".txt"
@@ -87,23 +89,12 @@ def manifest_paths(manifest: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of keys broadcast to filter a listing; beyond it a shuffle join is used.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def keep_listed(listing: DataFrame, keys: DataFrame, on: list[str] | str = "path", limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``listing`` whose ``on`` columns appear in ``keys``.
+def keep_listed(listing: DataFrame, keys: DataFrame, on: list[str] | str = "path") -> DataFrame:
+    """Rows of ``listing`` whose ``on`` columns appear in ``keys``, bytes moved only for those.
 
-    When ``keys`` holds at most ``limit`` rows (counted first, so the bound is
-    checked, not assumed) it is broadcast and the listing, bytes included, is
-    filtered where it is read, with no shuffle.  Otherwise both sides are
-    shuffled by key.
+    See :func:`courier.operators.keys.filter_by_keys` for the checked broadcast.
     """
-    on = [on] if isinstance(on, str) else on
-    keys = keys.select(*on).distinct()
-    if keys.limit(limit + 1).count() <= limit:
-        return listing.join(F.broadcast(keys), on, "left_semi")
-    return listing.join(keys, on, "left_semi")
+    return filter_by_keys(listing, keys, on, "left_semi")
 
 
 class MissingFileError(RuntimeError):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courier.operators import responses, traffic
+from courier.operators.keys import filter_by_keys
 from courier.schema import JOURNAL_COLUMNS, TIMED_PAIR_COLUMNS
 from courier.sources.journal import current_versions, journal_emails
 from courier.sources.versioned import VersionedTable
@@ -98,21 +99,43 @@ def _as_journal(versions: DataFrame) -> DataFrame:
 
 
 class CurrentTableSink:
-    """Winning versions per micro-batch under ``<root>/batch=<id>``; replaying a batch rewrites it."""
+    """The current-version table as a log of winning versions plus periodic snapshots.
+
+    Each micro-batch writes its winning versions under ``<root>/log/batch=<id>``
+    (a replayed batch rewrites the same folder).  Every ``snapshot_every``
+    batches the merged table is committed as a snapshot, so reading it later
+    merges only the log written since: recent keys replace the snapshot's rows
+    through a size-checked broadcast anti-join, and the snapshot is scanned,
+    not shuffled.  The state operator only emits versions newer than any seen
+    before, so a later log entry always wins over an earlier one.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, snapshot_every: int = 32):
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
+
+    def _snapshots(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{self.root}/snapshots")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         inserted = _as_journal(changes.where(F.col("op") == 1))
-        inserted.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        inserted.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
+        if (batch_id + 1) % self.snapshot_every == 0:
+            spark = changes.sparkSession
+            self._snapshots(spark).commit(self.read(spark, up_to=batch_id), version=batch_id)
 
     def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
-        """The current-version table: the latest version per key over the logged batches."""
-        log = spark.read.parquet(self.root)
+        """The current-version table as of batch ``up_to`` (default: all written batches)."""
+        log = spark.read.parquet(f"{self.root}/log")
         if up_to is not None:
             log = log.where(F.col("batch") <= up_to)
-        return current_versions(log.drop("batch")).select(*JOURNAL_COLUMNS)
+        snapshots = self._snapshots(spark)
+        taken = [v for v in snapshots.committed() if up_to is None or v <= up_to]
+        if not taken:
+            return current_versions(log.drop("batch")).select(*JOURNAL_COLUMNS)
+        recent = current_versions(log.where(F.col("batch") > taken[-1]).drop("batch")).select(*JOURNAL_COLUMNS)
+        base = filter_by_keys(snapshots.read(taken[-1]), recent.select("msg_key"), "msg_key", "left_anti")
+        return base.select(*JOURNAL_COLUMNS).unionByName(recent)
 
 
 def _e_changes(changes: DataFrame) -> DataFrame:
