@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from courier.operators.keys import filter_by_keys
 from courier.plans.archive import three_answers
 from courier.schema import JOURNAL_COLUMNS
 from courier.sources.journal import (
@@ -42,14 +43,23 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_message_log(batch: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge one batch of journal rows into the current-version table and return the new version.
 
-    An older row never replaces a newer one, exact repeats collapse, and
-    applying the same batch again writes a table equal to the previous one.
+    Only keys present in the batch are merged again (with their current rows);
+    every other row is carried over by a filter on the batch's keys, broadcast
+    when their count is within the checked limit, so the table itself is
+    scanned, not shuffled.  An older row never replaces a newer one, exact
+    repeats collapse, and applying the same batch again gives an equal table.
     """
-    merged = merge_latest(table.read(), batch)
+    current = table.read()
+    rows = batch.select(*JOURNAL_COLUMNS)
+    if current is None:
+        return table.commit(current_versions(rows).select(*JOURNAL_COLUMNS))
+    keys = rows.select("msg_key")
+    touched = filter_by_keys(current, keys, "msg_key", "left_semi").select(*JOURNAL_COLUMNS)
+    untouched = filter_by_keys(current, keys, "msg_key", "left_anti").select(*JOURNAL_COLUMNS)
+    merged = untouched.unionByName(current_versions(touched.unionByName(rows)).select(*JOURNAL_COLUMNS))
     return table.commit(merged)
 
 
-
 # Reference SQL (DuckDB).
 
 UPSERT_MESSAGE_LOG_SQL = CURRENT_VERSIONS_SQL
