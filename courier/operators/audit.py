@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.session import scratch_path
 from courier.sources.files import manifest_paths, scan_mail_files
 from courier.sources.journal import CURRENT_VERSIONS_CTE as _C
+from courier.sources.sinks import write_table
 
 
 def message_copy_counts(current: DataFrame) -> DataFrame:
@@ -42,7 +44,12 @@ def duplicate_message_files(selected: DataFrame) -> DataFrame:
     back, so even one digest shared by a third of all files (say, empty files)
     is never gathered into a single list.
     """
-    digests = selected.select("path", F.sha2(F.col("content"), 256).alias("sha256"))
+    # The digests are written once to the shared folder, so file bytes are
+    # read a single time for both the grouping and the join back.
+    spark = selected.sparkSession
+    digests = write_table(
+        selected.select("path", F.sha2(F.col("content"), 256).alias("sha256")), scratch_path(spark, "digests")
+    )
     groups = (
         digests.groupBy("sha256")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))

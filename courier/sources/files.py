@@ -124,7 +124,7 @@ def fetch_manifest(manifest: DataFrame, files: DataFrame, check: bool = True) ->
     if check:
         check_manifest(manifest, files)
     listed = manifest_paths(manifest).select("path")
-    return files.join(listed, "path", "left_semi").select("path", "content")
+    return keep_listed(files, listed).select("path", "content")
 
 
 def _storage_uri(path: str) -> str:
