@@ -49,3 +49,26 @@ def test_latest_version_stream_equals_batch_merge(spark, small_dir, out_dir):
     got = sorted(sink.read(spark).collect())
     want = sorted(merge_latest(None, log).collect())
     assert got == want
+
+
+def test_stream_jobs_equal_batch_answers(spark, small_dir, out_dir):
+    from courier.operators import responses, traffic
+    from courier.sources.journal import emails_from_journal
+    from courier.streaming import jobs
+
+    log = spark.read.parquet(f"{small_dir}/message_log.parquet")
+    inbox = f"{out_dir}/inbox"
+    log.write.parquet(f"{inbox}/part-0")
+
+    def stream():
+        return spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{inbox}/part-0")
+
+    emails = emails_from_journal(log)
+    counts = jobs.stream_count_view(spark, stream(), "direct_counts", f"{out_dir}/views", f"{out_dir}/cp1")
+    assert sorted(counts.collect()) == sorted(traffic.direct_counts(emails).collect())
+    top = jobs.top_from_counts(counts, "recipient", "direct_count", 3)
+    assert sorted(top.collect()) == sorted(traffic.top_direct_recipients(emails, 3).collect())
+    pairs = jobs.stream_pairs(spark, stream(), "keyed", f"{out_dir}/pairs", f"{out_dir}/cp2")
+    assert sorted(pairs.collect()) == sorted(responses.keyed_response_times(emails).collect())
+    current = jobs.stream_current_table(stream(), f"{out_dir}/current", f"{out_dir}/cp3")
+    assert sorted(current.read(spark).collect()) == sorted(merge_latest(None, log).collect())
