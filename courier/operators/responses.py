@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courier.functions.subjects import reply_key
+from courier.operators.traffic import send_day
 from courier.schema import PAIR_COLUMNS, TIMED_PAIR_COLUMNS
 from courier.sources.journal import EMAILS_CTE as _E
 
@@ -233,6 +234,27 @@ def responder_latency_summary(emails: DataFrame) -> DataFrame:
     )
 
 
+def responder_latency_by_year(emails: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per responder and UTC year of the response: responses, fastest and approximate median seconds.
+
+    The median is the lower median (the ceil(n/2)-th smallest latency) taken
+    from a ``percentile_approx`` summary, so a responder holding a large share
+    of all pairs is combined map-side in bounded memory rather than gathered
+    into one task.  Its rank error is at most ``n / accuracy``; groups of
+    fewer than ``accuracy / 2`` pairs get the exact lower median.
+    """
+    return (
+        response_times(emails)
+        .groupBy("responder", F.year(send_day(F.col("response_ts"))).alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("responses"),
+            F.min("response_seconds").alias("min_seconds"),
+            F.percentile_approx("response_seconds", F.lit(0.5), accuracy).cast("long").alias("median_seconds"),
+        )
+        .select("responder", F.col("year").cast("int"), "responses", "min_seconds", "median_seconds")
+    )
+
+
 def address_pair_reply_counts(emails: DataFrame) -> DataFrame:
     """Exhaustive pairs per ordered (original_sender, responder) with the fastest latency."""
     return (
@@ -318,6 +340,14 @@ SELECT responder, count(*) AS responses, min(response_ts - original_ts) AS min_s
 FROM exact_pairs GROUP BY responder
 """
 
+# Exact lower median; equal to the summary's answer for groups under accuracy / 2 pairs.
+RESPONDER_LATENCY_BY_YEAR_SQL = _PAIRS_CTE + """
+SELECT responder, CAST(year(DATE '1970-01-01' + CAST(floor(response_ts / 86400) AS INTEGER)) AS INTEGER) AS year,
+       count(*) AS responses, min(response_ts - original_ts) AS min_seconds,
+       quantile_disc(response_ts - original_ts, 0.5) AS median_seconds
+FROM exact_pairs GROUP BY ALL
+"""
+
 ADDRESS_PAIR_REPLY_COUNTS_SQL = _PAIRS_CTE + """
 SELECT original_sender, responder, count(*) AS pairs, min(response_ts - original_ts) AS fastest_seconds
 FROM exact_pairs GROUP BY original_sender, responder

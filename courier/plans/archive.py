@@ -19,7 +19,7 @@ from courier.operators.responses import (
     fastest_responses_keyed,
     keyed_response_times,
 )
-from courier.operators.traffic import top_broadcast_senders, top_direct_recipients
+from courier.operators.traffic import mail_class_counts, top_broadcast_senders, top_direct_recipients
 from courier.schema import EMAIL_COLUMNS, REPORT_SCHEMA
 from courier.sources.files import fetch_manifest, scan_mail_files
 from courier.sources.sinks import write_table
@@ -115,6 +115,11 @@ def archive_top_broadcast_senders(files: DataFrame, out_dir: str, n: int = 3) ->
     return top_broadcast_senders(ingest_mail_archive(files, f"{out_dir}/ingest").emails, n)
 
 
+def archive_mail_class_counts(files: DataFrame, out_dir: str) -> DataFrame:
+    """Messages with no, one and several recipients, counted from the parsed archive."""
+    return mail_class_counts(ingest_mail_archive(files, f"{out_dir}/ingest").emails)
+
+
 def archive_fastest_responses_exact(files: DataFrame, out_dir: str, n: int = 5) -> DataFrame:
     return fastest_responses_exact(ingest_mail_archive(files, f"{out_dir}/ingest").emails, n)
 

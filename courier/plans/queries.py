@@ -138,6 +138,10 @@ def archive_top_broadcast_senders(spark: SparkSession, tables_dir: str) -> DataF
     return archive.archive_top_broadcast_senders(mail_files(spark, tables_dir), scratch_path(spark, "archive-broadcast"))
 
 
+def archive_mail_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.archive_mail_class_counts(mail_files(spark, tables_dir), scratch_path(spark, "archive-classes"))
+
+
 def archive_fastest_responses_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.archive_fastest_responses_exact(mail_files(spark, tables_dir), scratch_path(spark, "archive-exact"))
 
@@ -270,6 +274,10 @@ def responder_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return responses.responder_latency_summary(journal_email_table(spark, tables_dir))
 
 
+def responder_latency_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.responder_latency_by_year(journal_email_table(spark, tables_dir))
+
+
 def address_pair_reply_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.address_pair_reply_counts(journal_email_table(spark, tables_dir))
 

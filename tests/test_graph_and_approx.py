@@ -170,3 +170,24 @@ def test_top_n_ties_break_by_address(spark):
     emails = spark.createDataFrame(rows, EMAIL_SCHEMA)
     got = [(r["rank"], r.recipient, r.direct_count) for r in traffic.top_direct_recipients(emails, 3).collect()]
     assert sorted(got) == [(1, "a", 2), (2, "b", 2), (3, "c", 2)]
+
+
+def test_latency_median_of_a_hot_responder(spark):
+    from courier.schema import EMAIL_SCHEMA
+
+    # Made-up mail: one message from a to b, then 20,000 answers from b, one per second,
+    # and a second year holding three answers.
+    n = 20000
+    rows = [("o", None, "a", ["b"], "plan", 0)]
+    rows += [(f"r{i:05d}", None, "b", ["a"], "Re: plan", i) for i in range(1, n + 1)]
+    year2 = 366 * 86400
+    rows += [("o2", None, "a", ["b"], "late", year2)] + [(f"s{i}", None, "b", ["a"], "late", year2 + i) for i in (5, 9, 7)]
+    emails = spark.createDataFrame(rows, EMAIL_SCHEMA).repartition(8)
+    got = {(r.responder, r.year): r for r in responses.responder_latency_by_year(emails).collect()}
+    assert set(got) == {("b", 1970), ("b", 1971)}
+    hot = got[("b", 1970)]
+    assert (hot.responses, hot.min_seconds) == (n, 1)
+    # Latencies are 1..n, so the lower median is n/2; the summary may miss it by n/10000 ranks.
+    assert abs(hot.median_seconds - n // 2) <= n // 10000
+    small = got[("b", 1971)]
+    assert (small.responses, small.min_seconds, small.median_seconds) == (3, 5, 7)

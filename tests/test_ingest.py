@@ -1,5 +1,7 @@
 """Message-file parsing: the Spark operators against a plain-Python reading of the rules."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,14 @@ def test_session_time_zone_does_not_matter(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_archive_mail_class_counts(spark, table_dirs, out_dir):
+    for i, d in enumerate(table_dirs):
+        want = collections.Counter()
+        for e in _expected(spark, d).values():
+            if e["sender"] is not None and e["sent_ts"] is not None:
+                n = len(e["recipients"])
+                want["none" if n == 0 else "direct" if n == 1 else "broadcast"] += 1
+        got = archive.archive_mail_class_counts(_files(spark, d), f"{out_dir}/{i}").collect()
+        assert {r["class"]: r.messages for r in got} == dict(want)
