@@ -243,9 +243,13 @@ class PairLogSink:
         )
         return responses.with_response_seconds(pairs)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """The live pairs as of batch ``up_to`` (default: all written batches)."""
         pairs = spark.read.parquet(f"{self.root}/pairs")
         touched = spark.read.parquet(f"{self.root}/touched")
+        if up_to is not None:
+            pairs = pairs.where(F.col("batch") <= up_to)
+            touched = touched.where(F.col("batch") <= up_to)
         last = touched.groupBy("msg_key").agg(F.max("batch").alias("last"))
         lo = last.select(F.col("msg_key").alias("original_key"), F.col("last").alias("lo"))
         lr = last.select(F.col("msg_key").alias("response_key"), F.col("last").alias("lr"))

@@ -72,3 +72,40 @@ def test_stream_jobs_equal_batch_answers(spark, small_dir, out_dir):
     assert sorted(pairs.collect()) == sorted(responses.keyed_response_times(emails).collect())
     current = jobs.stream_current_table(stream(), f"{out_dir}/current", f"{out_dir}/cp3")
     assert sorted(current.read(spark).collect()) == sorted(merge_latest(None, log).collect())
+
+
+def test_threads_split_and_merge_as_corrections_arrive(spark, out_dir):
+    from courier.streaming.journal import PairLogSink
+    from courier.streaming.threads import ThreadSink
+
+    current = CurrentTableSink(f"{out_dir}/current", snapshot_every=2)
+    pairs = PairLogSink(current, f"{out_dir}/pairs", "exact")
+    threads = ThreadSink(current, pairs, f"{out_dir}/threads", snapshot_every=2)
+    # Made-up messages: o from a to b, r1 answers it, r2 answers r1; x stands alone.
+    o = ("o", None, "m", "a", ["b"], "plan", 0)
+    r1 = ("r1", None, "m", "b", ["a"], "Re: plan", 10)
+    r2 = ("r2", None, "m", "a", ["b"], "Re: Re: plan", 20)
+    x = ("x", None, "m", "c", ["d"], "plan", 5)
+    r1_fixed = ("r1", None, "m", "b", ["a"], "other", 10)
+    r3 = ("r3", None, "m", "b", ["a"], "Re: Re: plan again", 30)
+    x_bad = ("x", None, "m", None, ["d"], "plan", 5)
+    batches = [
+        [(1, *o, 1), (1, *r1, 1), (1, *r2, 1), (1, *x, 1)],
+        # The corrected r1 answers nothing, so the thread falls apart.
+        [(-1, *r1, 1), (1, *r1_fixed, 2)],
+        # r3 answers both o and r2, joining them again; x loses its sender and leaves.
+        [(1, *r3, 3), (-1, *x, 1), (1, *x_bad, 3)],
+    ]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        batch = _changes(spark, rows)
+        for sink in (current, pairs, threads):
+            sink.apply(batch, batch_id)
+        seen.append({r.msg_key: (r.thread_key, r.thread_size) for r in threads.read(spark).collect()})
+    assert seen[0] == {"o": ("o", 3), "r1": ("o", 3), "r2": ("o", 3), "x": ("x", 1)}
+    assert seen[1] == {"o": ("o", 1), "r1": ("r1", 1), "r2": ("r2", 1), "x": ("x", 1)}
+    assert seen[2] == {"o": ("o", 3), "r2": ("o", 3), "r3": ("o", 3), "r1": ("r1", 1)}
+    # Replaying the last batch changes nothing.
+    for sink in (current, pairs, threads):
+        sink.apply(_changes(spark, batches[2]), 2)
+    assert {r.msg_key: (r.thread_key, r.thread_size) for r in threads.read(spark).collect()} == seen[2]
