@@ -20,12 +20,15 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
 def current_versions(journal: DataFrame) -> DataFrame:
     """One row per ``msg_key``: the row with the latest ``ingest_ts``, unchanged.
 
-    A hash aggregate with ``max_by`` rather than a sorted window: the partial
-    aggregate collapses repeats before the shuffle and nothing is sorted.
+    A hash-partitioned aggregate rather than a sorted window: the partial
+    aggregate collapses repeats before the shuffle and a key with very many
+    copies never sits whole in one task.  Each column is its own ``max_by``;
+    rows sharing a key and ``ingest_ts`` are copies, so the columns come from
+    one row, and a query that uses few columns reads only those from storage.
     """
-    fields = [c for c in JOURNAL_COLUMNS if c != "msg_key"]
-    latest = F.max_by(F.struct(*fields), F.col("ingest_ts")).alias("v")
-    return journal.groupBy("msg_key").agg(latest).select("msg_key", *[F.col(f"v.{c}").alias(c) for c in fields])
+    fields = [c for c in JOURNAL_COLUMNS if c not in ("msg_key", "ingest_ts")]
+    latest = [F.max_by(c, "ingest_ts").alias(c) for c in fields]
+    return journal.groupBy("msg_key").agg(*latest, F.max("ingest_ts").alias("ingest_ts")).select(*JOURNAL_COLUMNS)
 
 
 def distinct_sorted(recipients) -> F.Column:
