@@ -53,14 +53,25 @@ def ingest_files(selected: DataFrame, out_dir: str) -> IngestResult:
 
 
 def check_partition(selected: DataFrame, emails: DataFrame, quarantine: DataFrame) -> None:
-    """Every selected path is in exactly one of the two tables, and nothing else is."""
+    """Every selected path is in exactly one of the two tables, and nothing else is.
+
+    One job: output keys are counted per path and full-joined with the
+    selected paths, both shuffled by path, and the mismatches are summed.
+    """
     keys = emails.select(F.col("msg_key").alias("path")).unionByName(quarantine.select("path"))
-    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("path").alias("d")).first()
-    n_selected = selected.select("path").count()
-    strays = keys.join(selected.select("path"), "path", "left_anti").limit(1).count()
-    if stats["n"] != stats["d"] or stats["n"] != n_selected or strays:
+    per_path = keys.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    listed = selected.select("path").distinct().withColumn("listed", F.lit(True))
+    joined = per_path.join(listed, "path", "full")
+    stats = joined.agg(
+        F.count("listed").alias("selected"),
+        F.sum(F.when(F.col("listed").isNull(), 1).otherwise(0)).alias("strays"),
+        F.sum(F.when(F.col("n").isNull(), 1).otherwise(0)).alias("missing"),
+        F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("repeated"),
+    ).first()
+    if stats["strays"] or stats["missing"] or stats["repeated"]:
         raise IngestCheckError(
-            f"{n_selected} selected files, {stats['n']} output rows, {stats['d']} distinct keys, strays={strays}"
+            f"{stats['selected']} selected files: {stats['missing']} in neither table, "
+            f"{stats['repeated']} in more than one row, {stats['strays']} output keys not selected"
         )
 
 

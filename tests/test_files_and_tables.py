@@ -135,3 +135,19 @@ def test_binary_file_scan_of_a_folder_tree(spark, out_dir):
     listing = fs.read_binary_files(spark, root)
     got = {r.path for r in fs.scan_mail_files(listing, root=root).collect()}
     assert got == {f"{root}/1/a.txt", f"{root}/8/b.txt", f"{root}/1/s p.txt"}
+
+
+def test_partition_check_catches_lost_repeated_and_stray_files(spark):
+    from courier.plans.archive import IngestCheckError, check_partition
+    from courier.schema import EMAIL_SCHEMA
+
+    selected = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "path string")
+    quarantine = spark.createDataFrame([("p3", "bad_date")], "path string, reason string")
+
+    def emails(*keys):
+        return spark.createDataFrame([(k, None, "a", ["b"], "s", 1) for k in keys], EMAIL_SCHEMA)
+
+    check_partition(selected, emails("p1", "p2"), quarantine)
+    for bad in (emails("p1"), emails("p1", "p2", "p2"), emails("p1", "p2", "p9"), emails("p1", "p2", "p3")):
+        with pytest.raises(IngestCheckError):
+            check_partition(selected, bad, quarantine)
