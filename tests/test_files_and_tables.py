@@ -151,3 +151,22 @@ def test_partition_check_catches_lost_repeated_and_stray_files(spark):
     for bad in (emails("p1"), emails("p1", "p2", "p2"), emails("p1", "p2", "p9"), emails("p1", "p2", "p3")):
         with pytest.raises(IngestCheckError):
             check_partition(selected, bad, quarantine)
+
+
+def test_filter_by_keys_broadcasts_only_within_limits(spark):
+    from courier.operators.keys import filter_by_keys
+
+    df = spark.createDataFrame([(f"k{i}", i) for i in range(50)] + [(None, 99)], "k string, x int")
+    keys = spark.createDataFrame([("k1",), ("k7",), ("k7",), ("zz",), (None,)], "k string")
+
+    def run(**limits):
+        semi = filter_by_keys(df, keys, "k", **limits)
+        anti = filter_by_keys(df, keys, "k", "left_anti", **limits)
+        plan = semi._jdf.queryExecution().executedPlan().toString()
+        return sorted(r.x for r in semi.collect()), sorted(r.x for r in anti.collect()), "Broadcast" in plan
+
+    small = run()
+    assert small[:2] == ([1, 7], sorted(set(range(50)) - {1, 7}) + [99]) and small[2]
+    for limits in ({"limit": 2}, {"byte_limit": 5}):
+        got = run(**limits)
+        assert got[:2] == small[:2] and not got[2]
