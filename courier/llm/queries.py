@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import mixing, token_counts, token_files
+from courier.llm import fingerprints, mixing, token_counts, token_files, toxicity
 from courier.llm.vocab import tokenizer_file
 from courier.session import scratch_path
 
@@ -32,3 +32,17 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.take_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of held-out documents are not used."""
+    docs = documents(spark, sf_dir)
+    model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text of it."""
+    return fingerprints.compare_with_edits(documents(spark, sf_dir))
