@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import fingerprints, mixing, token_counts, token_files, toxicity
+from courier.llm import fingerprints, mixing, near_duplicates, token_counts, token_files, toxicity
 from courier.llm.vocab import tokenizer_file
 from courier.session import scratch_path
 
@@ -46,3 +46,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited text of it."""
     return fingerprints.compare_with_edits(documents(spark, sf_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(documents(spark, sf_dir))
