@@ -183,3 +183,18 @@ def take_copies(
         "target",
         (F.col("sure") + F.round("fraction")).cast("long").alias("copies"),
     )
+
+
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, perhaps not at all.
+
+    Needs ``doc_id``, ``source`` and ``text``; all columns are kept.  Rows alike in
+    these three are drawn one by one and then stand together.
+    """
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = F.md5(F.concat_ws("\n", id_text, F.coalesce("source", F.lit("\n")), F.coalesce("text", F.lit(""))))
+    sized = docs.select(key.alias("doc_id"), "source", count_words(F.col("text")).alias("size"))
+    taken = take_copies(sized, weights, most_copies, seed).where(F.col("copies") > 0)
+    copies = taken.groupBy(F.col("doc_id").alias("row_key_")).agg(F.sum("copies").cast("int").alias("row_copies_"))
+    rows = docs.withColumn("row_key_", key).dropDuplicates(["row_key_"]).join(copies, "row_key_")
+    return rows.withColumn("row_copies_", F.explode(F.array_repeat(F.lit(0), F.col("row_copies_")))).select(*docs.columns)

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import fingerprints, mixing, near_duplicates, token_counts, token_files, toxicity
+from courier.llm import (
+    fingerprints,
+    mixing,
+    near_duplicates,
+    neighbours,
+    personal_data,
+    segmentation,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from courier.llm.vocab import tokenizer_file
 from courier.session import scratch_path
 
@@ -51,3 +61,30 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near_duplicates.near_duplicate_classes(documents(spark, sf_dir))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the fixed patterns find, and all spans."""
+    docs = documents(spark, sf_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train_classifier(docs))
+    fixed = F.filter("spans", lambda span: span["fixed"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(fixed), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three best segmentations of every document into pieces."""
+    return segmentation.encode_documents(documents(spark, sf_dir), tokenizer_file("piece_bpe_32k.model"))
