@@ -20,8 +20,9 @@ ADDRESS = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*"
 DISPLAY_WORD = r"[^\s\"<>()@,;:\\\[\]]+"
 DISPLAY_NAME = rf"(?:\"[^\"]*\"|{DISPLAY_WORD}(?:[ \t]+{DISPLAY_WORD})*)"
 VALID_ADDRESS = rf"^(?:{ADDRESS}|(?:{DISPLAY_NAME}[ \t]*)?<{ADDRESS}>)$"
-# A comma followed by an even number of double quotes lies outside quotes.
-COMMA_OUTSIDE_QUOTES = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"
+# What follows a comma up to the next one outside double quotes.  A quote that is never closed runs to the end.
+# Possessive, so a list is read once from left to right and one address at a time.
+AFTER_COMMA = r",((?:[^\",]++|\"[^\"]*+\"?+)*+)"
 
 
 def header_block(text: Column) -> Column:
@@ -57,7 +58,8 @@ def trim_blanks(value: Column) -> Column:
 
 def split_addresses(value: Column) -> Column:
     """Split one header value at commas outside double quotes; pieces are trimmed."""
-    return F.transform(F.split(value, COMMA_OUTSIDE_QUOTES, -1), trim_blanks)
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(AFTER_COMMA), 1)
+    return F.transform(pieces, trim_blanks)
 
 
 def is_valid_address(address: Column) -> Column:

@@ -37,7 +37,7 @@ def _star_round(edges: DataFrame) -> DataFrame:
     return small.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that has an edge; root is the least node of its component.
 
     ``edges`` has string columns ``src`` and ``dst``; direction is ignored.
@@ -48,14 +48,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         current = _star_round(current).checkpoint()
         parents = current.select(F.col("u").alias("v")).distinct()
         # Converged when every edge points at a node that has no parent: a star forest.
         if current.join(parents, "v", "left_semi").isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
@@ -72,7 +70,7 @@ def reply_threads(emails: DataFrame, pairs: DataFrame | None = None) -> DataFram
     return labelled.join(sizes, "thread_key").select("msg_key", "thread_key", "thread_size")
 
 
-def reply_chain_depth(emails: DataFrame, pairs: DataFrame | None = None, max_rounds: int = 100000) -> DataFrame:
+def reply_chain_depth(emails: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``msg_key`` and ``depth``: edges on the longest response chain ending at the message.
 
     Level k holds the messages reached by some chain of exactly k edges.  Each
@@ -91,8 +89,6 @@ def reply_chain_depth(emails: DataFrame, pairs: DataFrame | None = None, max_rou
     rounds = 0
     while not level.isEmpty():
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("reply chains longer than max_rounds")
         level = (
             edges.join(level.select(F.col("node").alias("o")), "o", "left_semi")
             .select(F.col("r").alias("node"))

@@ -149,27 +149,14 @@ def approx_top_broadcast_senders(emails: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("rank", "sender", F.col("broadcast_count").alias("estimated_count"))
 
 
-def approx_distinct_correspondents(emails: DataFrame, exact_below: int = 128, rsd: float = 0.01) -> DataFrame:
-    """Per sender, the estimated number of distinct addresses written to.
-
-    A HyperLogLog++ sketch per sender (``rsd`` = 1 % relative standard
-    deviation, so a 5 % error is five deviations) answers the heavy senders
-    without shuffling their recipient lists.  Senders whose estimate is at most
-    ``exact_below`` are recounted exactly from distinct (sender, recipient)
-    pairs; the semi-join keeps the hot senders out of that second pass.
+def approx_distinct_correspondents(emails: DataFrame) -> DataFrame:
+    """Per sender, the number of distinct addresses written to.
+
+    The count is exact.  Pairs of sender and recipient are made distinct first, so
+    a sender with very many recipients is spread over all tasks.
     """
-    edges = emails.where(F.size("recipients") > 0).select("sender", F.explode("recipients").alias("recipient"))
-    estimates = edges.groupBy("sender").agg(F.approx_count_distinct("recipient", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") <= exact_below).select("sender")
-    exact = (
-        edges.join(small, "sender", "left_semi")
-        .distinct()
-        .groupBy("sender")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimates.join(exact, "sender", "left").select(
-        "sender", F.coalesce("exact", "estimate").cast("long").alias("estimated_recipients")
-    )
+    pairs = emails.select("sender", F.explode("recipients").alias("recipient")).distinct()
+    return pairs.groupBy("sender").agg(F.count(F.lit(1)).alias("estimated_recipients"))
 
 
 # Reference SQL (DuckDB) over the journal's email table E.
