@@ -10,7 +10,6 @@ from courier.streaming.journal import (
     CountViewSink,
     CurrentTableSink,
     PairLogSink,
-    latest_version_changes,
     run_changes,
 )
 
@@ -18,14 +17,14 @@ from courier.streaming.journal import (
 def stream_current_table(journal_stream: DataFrame, root: str, checkpoint: str) -> CurrentTableSink:
     """Keep the current-version table of the journal up to date."""
     sink = CurrentTableSink(f"{root}/versions")
-    run_changes(latest_version_changes(journal_stream), [sink], checkpoint)
+    run_changes(journal_stream, [sink], checkpoint)
     return sink
 
 
 def stream_count_view(spark: SparkSession, journal_stream: DataFrame, view: str, root: str, checkpoint: str) -> DataFrame:
     """Keep one count view (direct, broadcast, class or daily counts) current; returns its latest version."""
     sink = CountViewSink(spark, view, f"{root}/{view}")
-    run_changes(latest_version_changes(journal_stream), [sink], checkpoint)
+    run_changes(journal_stream, [sink], checkpoint)
     result = sink.read()
     return result
 
@@ -41,7 +40,7 @@ def stream_pairs(
     """Keep the keyed or exhaustive response pairs current; returns the live pairs."""
     current = CurrentTableSink(f"{root}/versions")
     pairs = PairLogSink(current, f"{root}/pairs-{kind}", kind)
-    run_changes(latest_version_changes(journal_stream), [current, pairs], checkpoint)
+    run_changes(journal_stream, [current, pairs], checkpoint)
     return pairs.read(spark)
 
 

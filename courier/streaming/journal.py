@@ -1,11 +1,10 @@
 """Streaming over the journal: current versions, counts and response pairs.
 
-``latest_version_changes`` is the one stateful operator.  Keyed by
-``msg_key``, it keeps the newest version seen so far in Spark's state store
-(partitioned by key across executors, checkpointed with the query) and emits a
-change only when a newer version arrives: a retraction (``op = -1``) of the
-old version and an insertion (``op = +1``) of the new one.  Exact repeats and
-older versions arriving late emit nothing.  Sinks consume these changes:
+Each micro-batch is cut to the newest version per ``msg_key`` and joined to the
+versions stored up to the batch before.  Where a newer version arrives it gives a
+change: a retraction (``op = -1``) of the old version and an insertion
+(``op = +1``) of the new one.  Exact repeats and older versions arriving late give
+nothing, and a replayed batch gives the same changes again.  Sinks consume them:
 
 * :class:`CurrentTableSink` appends the winning versions per micro-batch; the
   current table is the latest version per key over that log.
@@ -18,12 +17,8 @@ older versions arriving late emit nothing.  Sinks consume these changes:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courier.operators import responses, traffic
 from courier.operators.keys import filter_by_keys
@@ -41,9 +36,7 @@ VERSION_FIELDS = [
     ("sent_ts", "bigint"),
     ("ingest_us", "bigint"),
 ]
-STATE_DDL = ", ".join(f"{n} {t}" for n, t in VERSION_FIELDS)
-CHANGE_DDL = "op int, " + STATE_DDL
-_NAMES = [n for n, _ in VERSION_FIELDS]
+CHANGE_DDL = "op int, " + ", ".join(f"{n} {t}" for n, t in VERSION_FIELDS)
 
 
 def read_journal_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -54,44 +47,6 @@ def read_journal_stream(spark: SparkSession, path: str, schema, files_per_batch:
     return reader.parquet(path)
 
 
-def _clean(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and pd.isna(value):
-        return None
-    if hasattr(value, "tolist"):
-        return value.tolist()
-    return value
-
-
-def _newest_version(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for frame in frames:
-        row = frame.loc[frame["ingest_us"].idxmax()]
-        if best is None or row["ingest_us"] > best["ingest_us"]:
-            best = row
-    new = tuple(_clean(best[n]) for n in _NAMES)
-    old = state.get if state.exists else None
-    if old is not None and new[-1] <= old[-1]:
-        return
-    out = []
-    if old is not None:
-        out.append((-1, *old))
-    out.append((1, *new))
-    state.update(new)
-    yield pd.DataFrame(out, columns=["op", *_NAMES])
-
-
-def latest_version_changes(journal_stream: DataFrame) -> DataFrame:
-    """Changes of each key's newest version: (op, msg_key, ..., ingest_us)."""
-    versions = journal_stream.select(
-        *[c for c in JOURNAL_COLUMNS if c != "ingest_ts"], F.unix_micros("ingest_ts").alias("ingest_us")
-    )
-    return versions.groupBy("msg_key").applyInPandasWithState(
-        _newest_version, CHANGE_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _as_journal(versions: DataFrame) -> DataFrame:
     return versions.select(
         *[c for c in JOURNAL_COLUMNS if c != "ingest_ts"], F.timestamp_micros("ingest_us").alias("ingest_ts")
@@ -106,8 +61,7 @@ class CurrentTableSink:
     batches the merged table is committed as a snapshot, so reading it later
     merges only the log written since: recent keys replace the snapshot's rows
     through a size-checked broadcast anti-join, and the snapshot is scanned,
-    not shuffled.  The state operator only emits versions newer than any seen
-    before, so a later log entry always wins over an earlier one.
+    not shuffled.  Changes only hold versions newer than any seen before, so a later log entry always wins over an earlier one.
     """
 
     def __init__(self, root: str, snapshot_every: int = 32):
@@ -138,6 +92,23 @@ class CurrentTableSink:
         return base.select(*JOURNAL_COLUMNS).unionByName(recent)
 
 
+def version_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Changes that a batch of journal rows makes to the ``stored`` current versions (none: an empty table)."""
+    fields = [c for c in JOURNAL_COLUMNS if c != "ingest_ts"]
+    version = F.struct(*fields, F.unix_micros("ingest_ts").alias("ingest_us"))
+    new = current_versions(batch.select(*JOURNAL_COLUMNS)).select("msg_key", version.alias("new"))
+    if stored is None:
+        return new.select(F.lit(1).alias("op"), "new.*")
+    old = filter_by_keys(stored, new.select("msg_key"), "msg_key").select("msg_key", version.alias("old"))
+    newer = new.join(old, "msg_key", "left").where(
+        F.col("old").isNull() | (F.col("new.ingest_us") > F.col("old.ingest_us"))
+    )
+    signed = F.array(
+        F.struct(F.lit(-1).alias("op"), F.col("old").alias("row")), F.struct(F.lit(1).alias("op"), F.col("new").alias("row"))
+    )
+    return newer.select(F.inline(F.filter(signed, lambda x: x["row"].isNotNull()))).select("op", "row.*")
+
+
 def _e_changes(changes: DataFrame) -> DataFrame:
     """Changes of versions that belong to E, with distinct sorted recipients and their sign."""
     return changes.where(F.col("sender").isNotNull() & F.col("sent_ts").isNotNull()).select(
@@ -257,20 +228,26 @@ class PairLogSink:
         return live.select(*TIMED_PAIR_COLUMNS)
 
 
-def run_changes(
-    changes: DataFrame, sinks: list, checkpoint: str, query_name: str | None = None
-) -> None:
-    """Run the change stream through ``sinks`` until the available input is processed."""
+def run_changes(journal_stream: DataFrame, sinks: list, checkpoint: str, query_name: str | None = None) -> None:
+    """Run the changes of a journal stream through ``sinks`` until the available input is processed.
+
+    The versions seen so far are read from the :class:`CurrentTableSink` among the
+    sinks, or else kept beside the checkpoint.
+    """
+    own = [sink for sink in sinks if isinstance(sink, CurrentTableSink)]
+    versions = own[0] if own else CurrentTableSink(f"{checkpoint.rstrip('/')}-versions")
+    sinks = sinks if own else [versions, *sinks]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        stored = versions.read(batch.sparkSession, up_to=batch_id - 1) if batch_id else None
+        changes = version_changes(batch, stored).persist()
         try:
             for sink in sinks:
-                sink.apply(batch, batch_id)
+                sink.apply(changes, batch_id)
         finally:
-            batch.unpersist()
+            changes.unpersist()
 
-    writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = journal_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courier.plans.journal import merge_latest
-from courier.streaming.journal import CHANGE_DDL, CurrentTableSink, latest_version_changes, run_changes
+from courier.streaming.journal import CHANGE_DDL, CountViewSink, CurrentTableSink, run_changes, version_changes
 
 
 def _changes(spark, rows):
@@ -41,7 +41,7 @@ def test_latest_version_stream_equals_batch_merge(spark, small_dir, out_dir):
 
     def run():
         stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
-        run_changes(latest_version_changes(stream), [sink], f"{out_dir}/checkpoint")
+        run_changes(stream, [sink], f"{out_dir}/checkpoint")
 
     run()
     early.write.parquet(f"{inbox}/part-1")
@@ -109,3 +109,28 @@ def test_threads_split_and_merge_as_corrections_arrive(spark, out_dir):
     for sink in (current, pairs, threads):
         sink.apply(_changes(spark, batches[2]), 2)
     assert {r.msg_key: (r.thread_key, r.thread_size) for r in threads.read(spark).collect()} == seen[2]
+
+
+def test_two_versions_in_one_batch_and_a_later_correction(spark, out_dir):
+    # Made-up messages: the first batch has a version without a send time and a newer one with it.
+    schema = "msg_key string, email_id string, mailbox string, sender string, recipients array<string>, subject string, sent_ts bigint, ingest_ts timestamp"
+    at = lambda second: F.timestamp_seconds(F.lit(second))
+    row = lambda to, sent, second: spark.createDataFrame([("k", None, "m", "a", [to], "s", sent)], schema.rpartition(",")[0]).withColumn("ingest_ts", at(second))
+    row("b", None, 1).unionByName(row("b", 100, 2)).coalesce(1).write.parquet(f"{out_dir}/inbox/0")
+    view = CountViewSink(spark, "direct_counts", f"{out_dir}/view")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out_dir}/inbox")
+        run_changes(stream, [view], f"{out_dir}/checkpoint")
+
+    run()
+    assert [tuple(r) for r in view.read().collect()] == [("b", 1)]
+    row("c", 100, 3).write.parquet(f"{out_dir}/inbox/1")
+    run()
+    assert [tuple(r) for r in view.read().collect()] == [("c", 1)]
+
+
+def test_changes_run_without_python(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/message_log.parquet")
+    plan = version_changes(log, log)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
