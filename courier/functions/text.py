@@ -19,6 +19,17 @@ def normalise_line_ends(text: Column) -> Column:
     return F.regexp_replace(unified, r"\n\z", "")
 
 
+def header_bytes(content: Column) -> Column:
+    """A message up to its first empty line, whatever its line ends, still undecoded.
+
+    Bodies make up most of an archive, and nothing of them is decoded this way.
+    """
+    raw = content.cast("string")
+    for empty_line in ("\n\n", "\n\r", "\r\r"):
+        raw = F.substring_index(raw, empty_line, 1)
+    return raw
+
+
 def message_text(content: Column) -> Column:
     """Decoded message text with uniform line ends (one file is one message)."""
     return normalise_line_ends(decode_utf8(content))

@@ -1,9 +1,8 @@
 """Message files to the typed email table.
 
 The parser is a chain of column expressions (regex header lookups, address
-validation, date arithmetic) that Spark runs inside whole-stage code
-generation; only subjects carrying RFC 2047 encoded words visit Python.
-Bodies are dropped right after the header block is cut out.
+validation, date arithmetic, encoded words) that Spark runs in the JVM.  Bodies
+are cut off before anything is decoded.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from courier.functions.headers import (
     split_addresses,
 )
 from courier.functions.subjects import decode_subject as decode_subject_column
-from courier.functions.text import message_text
+from courier.functions.text import header_bytes, message_text
 from courier.schema import EMAIL_COLUMNS
 
 HEADER_COLUMNS = ["msg_key", "email_id", "from_hdr", "to_hdr", "cc_hdr", "bcc_hdr", "subject", "date_hdr"]
@@ -34,6 +33,11 @@ def decode_text(files: DataFrame) -> DataFrame:
     return files.select(F.col("path").alias("msg_key"), message_text(F.col("content")).alias("text"))
 
 
+def decode_headers(files: DataFrame) -> DataFrame:
+    """``msg_key`` and the ``text`` of each message's headers only, for jobs that need no body."""
+    return files.select(F.col("path").alias("msg_key"), message_text(header_bytes(F.col("content"))).alias("text"))
+
+
 def read_headers(raw_emails: DataFrame) -> DataFrame:
     """Raw header values of each message, including ``sender_hdr`` for the sender fallback."""
     block = header_block(F.col("text"))

@@ -141,6 +141,21 @@ def response_times(emails: DataFrame) -> DataFrame:
     return with_response_seconds(match_responses_exact(emails)).select(*TIMED_PAIR_COLUMNS)
 
 
+def email_first_responses(emails: DataFrame) -> DataFrame:
+    """For every message sent to someone else: its first response, if any, and the wait for it.
+
+    Of responses in the same second the least key is first.  Only the best pair of
+    each message leaves the tasks that find its pairs.
+    """
+    best = F.min_by(F.struct("response_key", "responder", F.col("response_ts") - F.col("original_ts")), F.struct("response_ts", "response_key"))
+    first = match_responses_exact(emails).groupBy(F.col("original_key").alias("msg_key")).agg(best.alias("first"))
+    asked = emails.where(F.exists("recipients", lambda address: address != F.col("sender"))).select("msg_key")
+    found = first.select("msg_key", F.inline(F.array("first")).alias("first_response_key", "first_responder", "response_seconds"))
+    return asked.join(found, "msg_key", "left").select(
+        "msg_key", F.col("first_response_key").isNotNull().alias("answered"), "first_response_key", "first_responder", "response_seconds"
+    )
+
+
 def keyed_response_times(emails: DataFrame) -> DataFrame:
     return with_response_seconds(match_responses_keyed(emails)).select(*TIMED_PAIR_COLUMNS)
 
@@ -369,3 +384,15 @@ SELECT o.msg_key AS original_key, r.msg_key AS response_key,
 FROM k o JOIN k r ON o.rk = r.rk AND o.msg_key <> r.msg_key
 WHERE list_contains(o.recipients, r.sender)
 """
+
+EMAIL_FIRST_RESPONSES_SQL = _E + """
+, pairs AS (
+  SELECT o.msg_key AS original_key, r.msg_key AS response_key, r.sender AS responder, r.sent_ts, r.sent_ts - o.sent_ts AS seconds
+  FROM e o JOIN e r ON list_contains(o.recipients, r.sender) AND list_contains(r.recipients, o.sender)
+  WHERE contains(r.subject, o.subject) AND r.sent_ts > o.sent_ts AND r.sender <> o.sender),
+firsts AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY original_key ORDER BY sent_ts, response_key) = 1)
+SELECT msg_key, response_key IS NOT NULL AS answered, response_key AS first_response_key, responder AS first_responder,
+       seconds AS response_seconds
+FROM e LEFT JOIN firsts ON msg_key = original_key
+WHERE len(list_filter(recipients, lambda a: a <> sender)) > 0
+"""

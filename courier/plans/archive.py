@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.operators.ingest import decode_text, parse_with_reasons
+from courier.operators.ingest import decode_headers, parse_with_reasons
 from courier.operators.responses import (
     compare_response_rankings,
     fastest_responses_exact,
@@ -21,7 +21,7 @@ from courier.operators.responses import (
 )
 from courier.operators.traffic import mail_class_counts, top_broadcast_senders, top_direct_recipients
 from courier.schema import EMAIL_COLUMNS, REPORT_SCHEMA
-from courier.sources.files import fetch_manifest, scan_mail_files
+from courier.sources.files import fetch_manifest, list_mail_folder, read_listed_files, scan_mail_files
 from courier.sources.sinks import write_table
 
 
@@ -42,7 +42,7 @@ def ingest_files(selected: DataFrame, out_dir: str) -> IngestResult:
     ``emails`` and ``quarantine`` tables from it, and checks that their keys
     partition the selected files.
     """
-    parsed = write_table(parse_with_reasons(decode_text(selected)), f"{out_dir}/parsed")
+    parsed = write_table(parse_with_reasons(decode_headers(selected)), f"{out_dir}/parsed")
     emails = write_table(parsed.where(F.col("reason").isNull()).select(*EMAIL_COLUMNS), f"{out_dir}/emails")
     quarantine = write_table(
         parsed.where(F.col("reason").isNotNull()).select(F.col("msg_key").alias("path"), "reason"),
@@ -113,6 +113,32 @@ def mail_archive_report(files: DataFrame, out_dir: str, **scan_options) -> DataF
     return write_table(three_answers(ingested.emails), f"{out_dir}/report")
 
 
+def mail_folder_report(
+    spark: SparkSession, folder: str, out_dir: str, n_direct: int = 3, n_broadcast: int = 3, n_responses: int = 5
+) -> DataFrame:
+    """Read a folder of mail from storage and answer the three questions in full, as one written report.
+
+    Messages are the ``*.txt`` files directly in the subfolders 1 to 8; their keys
+    are their paths below the folder.
+    """
+    files = read_listed_files(list_mail_folder(spark, folder))
+    key = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
+    emails = ingest_files(files.select(key.alias("path"), "content"), f"{out_dir}/ingest").emails
+    direct = top_direct_recipients(emails, n_direct).select(
+        F.lit("direct").alias("question"), "rank", F.col("recipient").alias("address"), F.col("direct_count").alias("count")
+    )
+    broadcast = top_broadcast_senders(emails, n_broadcast).select(
+        F.lit("broadcast").alias("question"), "rank", F.col("sender").alias("address"), F.col("broadcast_count").alias("count")
+    )
+    pair = ["original_sender", "original_key", "response_key", "original_id", "response_id"]
+    fastest = fastest_responses_keyed(emails, n_responses).select(
+        F.lit("response").alias("question"), "rank", F.col("responder").alias("address"), F.lit(None).cast("long").alias("count"),
+        *pair, F.col("response_subject").alias("subject"), "response_seconds",
+    )
+    report = direct.unionByName(broadcast).unionByName(fastest, allowMissingColumns=True)
+    return write_table(report, f"{out_dir}/report")
+
+
 def archive_compare_response_rankings(files: DataFrame, out_dir: str, n: int = 5) -> DataFrame:
     ingested = ingest_mail_archive(files, f"{out_dir}/ingest")
     return write_table(compare_response_rankings(ingested.emails, n), f"{out_dir}/comparison")

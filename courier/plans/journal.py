@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from courier.operators.keys import filter_by_keys
 from courier.plans.archive import three_answers
@@ -89,3 +90,33 @@ UNION ALL
 SELECT 'response', CAST(row_number() OVER (ORDER BY response_seconds, original_key, response_key) AS BIGINT),
        NULL, NULL, original_key, response_key, response_seconds FROM f
 """
+
+
+def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The journal's history after a batch: every version of each message with the time it was current.
+
+    ``history`` is an earlier result, or None for an empty one.  Batches may come
+    in any order and more than once; an older version that arrives late takes its
+    place between its neighbours.  ``valid_to`` is null for the latest version.
+    """
+    fields = [c for c in JOURNAL_COLUMNS if c not in ("msg_key", "ingest_ts")]
+    versions = batch.select("msg_key", F.col("ingest_ts").alias("valid_from"), *fields)
+    if history is not None:
+        versions = history.select(*versions.columns).unionByName(versions)
+    versions = versions.dropDuplicates(["msg_key", "valid_from"])
+    window = Window.partitionBy("msg_key").orderBy("valid_from")
+    return versions.select(
+        "msg_key",
+        F.row_number().over(window).cast("long").alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(window).alias("valid_to"),
+        *fields,
+    )
+
+
+MESSAGE_LOG_HISTORY_SQL = """
+SELECT msg_key, row_number() OVER w AS version, ingest_ts AS valid_from, lead(ingest_ts) OVER w AS valid_to,
+       email_id, mailbox, sender, recipients, subject, sent_ts
+FROM (SELECT * FROM message_log QUALIFY row_number() OVER (PARTITION BY msg_key, ingest_ts ORDER BY subject) = 1)
+WINDOW w AS (PARTITION BY msg_key ORDER BY ingest_ts)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courier.operators import audit, ingest, responses, threads, traffic
+from courier.operators import audit, ingest, mailboxes, responses, threads, traffic
 from courier.plans import archive, journal
 from courier.session import scratch_path
 from courier.sources import files as file_source
@@ -39,7 +39,7 @@ def journal_email_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.decode_text(file_source.scan_mail_files(mail_files(spark, tables_dir)))
+    return ingest.decode_headers(file_source.scan_mail_files(mail_files(spark, tables_dir)))
 
 
 # Archive ingest -----------------------------------------------------------
@@ -63,7 +63,7 @@ def fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _raw(spark, tables_dir)
+    return ingest.decode_text(file_source.scan_mail_files(mail_files(spark, tables_dir)))
 
 
 def extract_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,3 +304,22 @@ def message_copy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_journal_rows(message_log(spark, tables_dir))
+
+
+def mailbox_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mailboxes.mailbox_spellings(journal_email_table(spark, tables_dir))
+
+
+def email_first_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.email_first_responses(journal_email_table(spark, tables_dir))
+
+
+def message_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The journal's history table, merged from an empty one."""
+    return write_and_read(journal.merge_history(None, message_log(spark, tables_dir)), scratch_path(spark, "history"))
+
+
+def consolidate_mail_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and journal as one email table, written."""
+    emails = mailboxes.consolidate(ingest_mail_archive(spark, tables_dir), journal_email_table(spark, tables_dir))
+    return write_and_read(emails, scratch_path(spark, "consolidated"))

@@ -21,6 +21,8 @@ from courier.operators.keys import filter_by_keys
 DEFAULT_ROOT = "file:/archive"
 DEFAULT_DIRS = "[1-8]"
 DEFAULT_SUFFIX = ".txt"
+# File contents that a task holds before it passes them on.
+BATCH_BYTES = 32 * 1024 * 1024
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +129,7 @@ def fetch_manifest(manifest: DataFrame, files: DataFrame, check: bool = True) ->
     return keep_listed(files, listed).select("path", "content")
 
 
-def _storage_uri(path: str) -> str:
+def storage_uri(path: str) -> str:
     """A percent-encoded URI pyarrow understands for a listing path (``file:/x`` -> ``file:///x``)."""
     from urllib.parse import quote
 
@@ -146,33 +148,69 @@ def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> Dat
     task and, after Spark's retries, the job.  Output: ``path``,
     ``modification_time``, ``length``, ``content``, like a listing.
     """
-    paths = manifest_paths(manifest).select("path")
-    if partitions:
-        paths = paths.repartition(partitions, "path")
+    partitions = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = manifest_paths(manifest).select("path").repartition(partitions, "path")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
+            out["modification_time"] = pd.to_datetime(out["modification_time"].astype("int64"), unit="us", utc=True)
+            return out
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for path in batch["path"]:
                 if path is None:
                     raise MissingFileError("a manifest URI names no file")
-                filesystem, inner = pafs.FileSystem.from_uri(_storage_uri(path))
+                filesystem, inner = pafs.FileSystem.from_uri(storage_uri(path))
                 info = filesystem.get_file_info(inner)
                 if info.type != pafs.FileType.File:
                     raise MissingFileError(f"manifest names a file that does not exist: {path}")
                 with filesystem.open_input_stream(inner) as stream:
                     content = stream.read()
                 rows.append((path, info.mtime_ns // 1000, len(content), content))
-            frame = pd.DataFrame(rows, columns=["path", "modification_time", "length", "content"])
-            frame["modification_time"] = pd.to_datetime(frame["modification_time"].astype("int64"), unit="us", utc=True)
-            yield frame
+                held += len(content)
+                if held > BATCH_BYTES:
+                    yield frame(rows)
+                    rows, held = [], 0
+            yield frame(rows)
 
     schema = "path string, modification_time timestamp, length bigint, content binary"
     return paths.mapInPandas(fetch, schema)
 
 
+def list_mail_folder(
+    spark: SparkSession, root: str, dirs: tuple[str, ...] = tuple("12345678"), suffix: str = DEFAULT_SUFFIX
+) -> DataFrame:
+    """``uri`` of every file named ``*<suffix>`` directly in one of the subfolders ``dirs`` of ``root``.
+
+    Each subfolder is listed by a task of its own.  Empty files and names that
+    start with ``_`` or ``.`` count, which Spark's own file sources leave out; a
+    subfolder that does not exist gives nothing, but one of them must.
+    """
+    base = root.rstrip("/")
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            for name in batch["dir"]:
+                store, inner = pafs.FileSystem.from_uri(storage_uri(f"{base}/{name}" if "://" in base or base.startswith("file:") else f"file:{base}/{name}"))
+                found = store.get_file_info(inner)
+                if found.type == pafs.FileType.Directory:
+                    files = [f.base_name for f in store.get_file_info(pafs.FileSelector(inner)) if f.type == pafs.FileType.File]
+                    yield pd.DataFrame({"dir": name, "name": [""] + [f for f in files if f.endswith(suffix)]})
+
+    folders = spark.createDataFrame([(name,) for name in dirs], "dir string").repartition(len(dirs), "dir")
+    names = folders.mapInPandas(listed, "dir string, name string").persist()
+    if names.isEmpty():
+        raise MissingFileError(f"{root} has none of the folders {', '.join(dirs)}")
+    prefix = base if "://" in base or base.startswith("file:") else f"file:{base}"
+    return names.where("name != ''").select(F.concat_ws("/", F.lit(prefix), "dir", "name").alias("uri"))
+
+
 def map_files(
     files: DataFrame,
     fn: Callable[[str, bytes], tuple | dict],
