@@ -10,8 +10,10 @@ become equalities once recipients are exploded on both sides:
 ``o.recipient = r.sender`` and ``o.sender = r.recipient``.  Because
 recipient sets are distinct, each valid pair meets exactly one edge on each
 side, so the equi-join needs no ``distinct``.  The cost is the sum over
-address pairs of count(a->b) x count(b->a); adaptive execution splits a hot
-address pair (such as two auto-responders) across tasks.
+address pairs of count(a->b) x count(b->a).  Two addresses that write to each
+other all the time, such as two auto-responders, would keep one task busy for
+long, so the originals of such a pair are divided among several tasks, each of
+which gets all its responses.
 
 The keyed shortcut adds the reply key (lower-cased subject with a single
 ``re: `` prefix) to the join key.  Its pairs are exactly the exhaustive pairs
@@ -29,6 +31,14 @@ from courier.schema import PAIR_COLUMNS, TIMED_PAIR_COLUMNS
 from courier.sources.journal import EMAILS_CTE as _E
 
 
+# Comparisons of messages that one task makes for one address pair.
+TASK_COMPARISONS = 20_000_000
+# Busy address pairs that are broadcast; more of them are joined by a shuffle.
+BROADCAST_PAIRS = 100_000
+# Time spans, in seconds, in which the fastest responses are looked for before all pairs are.
+SPANS = (3600, 7 * 86400)
+
+
 def reply_keys(emails: DataFrame) -> DataFrame:
     """``msg_key``, ``sender`` and the ``reply_key`` of the subject (null for a null subject)."""
     return emails.select("msg_key", "sender", reply_key(F.col("subject")).alias("reply_key"))
@@ -86,11 +96,28 @@ def _answers() -> F.Column:
     )
 
 
-def _address_join(o: DataFrame, r: DataFrame, extra=None) -> DataFrame:
-    cond = (o["o_recipient"] == r["responder"]) & (o["original_sender"] == r["r_recipient"])
-    if extra is not None:
-        cond = cond & extra
-    return o.join(r, cond, "inner").where(_answers())
+def _busy_pairs(o: DataFrame, r: DataFrame) -> DataFrame:
+    """Address pairs with more comparisons than one task should make, and into how many ``parts`` to divide them."""
+    there = o.groupBy(F.col("original_sender").alias("a"), F.col("o_recipient").alias("b")).agg(F.count(F.lit(1)).alias("there"))
+    back = r.groupBy(F.col("r_recipient").alias("a"), F.col("responder").alias("b")).agg(F.count(F.lit(1)).alias("back"))
+    parts = F.ceil(F.col("there") * F.col("back") / F.lit(TASK_COMPARISONS)).cast("int")
+    return there.join(back, ["a", "b"]).select("a", "b", parts.alias("parts")).where(F.col("parts") > 1)
+
+
+def _address_join(o: DataFrame, r: DataFrame, same: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Pairs whose addresses match crosswise, and whose columns in ``same`` are equal, that meet the other conditions."""
+    busy = _busy_pairs(o, r).persist()
+    same = [("o_recipient", "responder"), ("original_sender", "r_recipient"), *(same or [])]
+    count = busy.limit(BROADCAST_PAIRS + 1).count()
+    if count:
+        busy = F.broadcast(busy) if count <= BROADCAST_PAIRS else busy
+        mine = (F.col("original_sender") == F.col("a")) & (F.col("o_recipient") == F.col("b"))
+        theirs = (F.col("r_recipient") == F.col("a")) & (F.col("responder") == F.col("b"))
+        parts = F.coalesce("parts", F.lit(1))
+        o = o.join(busy, mine, "left").withColumn("o_part", F.pmod(F.xxhash64("original_key"), parts)).drop("a", "b", "parts")
+        r = r.join(busy, theirs, "left").withColumn("r_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("a", "b", "parts")
+        same.append(("o_part", "r_part"))
+    return o.join(r, [o[left] == r[right] for left, right in same], "inner").where(_answers())
 
 
 def exact_pairs_with_keys(emails: DataFrame) -> DataFrame:
@@ -110,7 +137,7 @@ def match_keyed_between(originals: DataFrame, candidates: DataFrame) -> DataFram
     """Keyed pairs with the original taken from ``originals`` and the response from ``candidates``."""
     o = _originals(originals, with_key=True)
     r = _responses(candidates, with_key=True)
-    return _address_join(o, r, o["o_reply_key"] == r["r_reply_key"]).select(*PAIR_COLUMNS)
+    return _address_join(o, r, [("o_reply_key", "r_reply_key")]).select(*PAIR_COLUMNS)
 
 
 def match_responses_exact(emails: DataFrame) -> DataFrame:
@@ -171,12 +198,39 @@ def fastest(timed_pairs: DataFrame, n: int) -> DataFrame:
     return ranked.select("rank", *TIMED_PAIR_COLUMNS)
 
 
+def _pairs_within(emails: DataFrame, seconds: int, with_key: bool) -> DataFrame:
+    """Timed pairs at most ``seconds`` apart: a response falls into the same span of time as its original or the next."""
+    o, r = _originals(emails, with_key), _responses(emails, with_key)
+    span = F.floor(F.col("original_ts") / seconds)
+    o = o.withColumn("o_span", F.explode(F.array(span, span + 1)))
+    r = r.withColumn("r_span", F.floor(F.col("response_ts") / seconds))
+    same = [("o_recipient", "responder"), ("original_sender", "r_recipient"), ("o_span", "r_span")]
+    same += [("o_reply_key", "r_reply_key")] if with_key else []
+    pairs = o.join(r, [o[left] == r[right] for left, right in same]).where(_answers())
+    return with_response_seconds(pairs).where(F.col("response_seconds") <= seconds).select(*TIMED_PAIR_COLUMNS)
+
+
+def _fastest_responses(emails: DataFrame, n: int, with_key: bool) -> DataFrame:
+    """The ``n`` fastest pairs, without building the slow ones where there are enough fast ones.
+
+    If ``n`` pairs lie within a span, the fastest do.
+    """
+    for seconds in SPANS:
+        found = fastest(_pairs_within(emails, seconds, with_key), n)
+        rows = found.collect()
+        if len(rows) == n:
+            return emails.sparkSession.createDataFrame(rows, found.schema)
+    return fastest(keyed_response_times(emails) if with_key else response_times(emails), n)
+
+
 def fastest_responses_exact(emails: DataFrame, n: int = 5) -> DataFrame:
-    return fastest(response_times(emails), n)
+    """The ``n`` fastest of all pairs."""
+    return _fastest_responses(emails, n, with_key=False)
 
 
 def fastest_responses_keyed(emails: DataFrame, n: int = 5) -> DataFrame:
-    return fastest(keyed_response_times(emails), n)
+    """The ``n`` fastest of the pairs that the reply-key shortcut finds."""
+    return _fastest_responses(emails, n, with_key=True)
 
 
 def compare_rankings(exact: DataFrame, keyed: DataFrame) -> DataFrame:
