@@ -3,9 +3,10 @@
 An encoded word is ``=?charset?B?base64?=`` or ``=?charset?Q?text?=`` (in Q,
 ``_`` is a space and ``=XX`` a byte).  Each is replaced by its text, and white
 space between two adjacent encoded words is removed.  Subjects without ``=?``
-are returned unchanged without any of this work.  UTF-8, ISO-8859-1 and
-US-ASCII words are decoded (invalid UTF-8 bytes become U+FFFD); a word in
-another charset, or with a malformed payload, is kept as written.
+are returned unchanged without any of this work.  Words in UTF-8 and in the
+single-byte charsets of mail (US-ASCII, ISO-8859, Windows and KOI8) are decoded,
+and bytes that mean nothing in their charset become U+FFFD; a word in another
+charset, or with a malformed payload, is kept as written.
 """
 
 from __future__ import annotations
@@ -21,6 +22,27 @@ WHOLE_WORD = f"^{ENCODED_WORD}$"
 # Charsets decoded here, upper-cased as they appear in encoded words.
 UTF8_NAMES = ["UTF-8", "UTF8"]
 LATIN1_NAMES = ["ISO-8859-1", "ISO8859-1", "LATIN1", "US-ASCII", "ASCII"]
+SINGLE_BYTE_NAMES = [
+    *(f"ISO-8859-{part}" for part in range(2, 17) if part != 12),
+    *(f"WINDOWS-{page}" for page in range(1250, 1259)),
+    "KOI8-R",
+    "KOI8-U",
+]
+UPPER_HALF = bytes(range(128, 256))
+
+
+def _single_byte_text(raw: Column, charset: Column) -> Column:
+    """Text of bytes in one of the single-byte charsets, or null for any other charset.
+
+    Read as ISO-8859-1, each byte is one character; those of the upper half are
+    then exchanged for what they mean in the charset.
+    """
+    latin = F.decode(raw, "ISO-8859-1")
+    text = F.lit(None).cast("string")
+    for name in SINGLE_BYTE_NAMES:
+        letters = UPPER_HALF.decode(name, errors="replace")
+        text = F.when(charset == name, F.translate(latin, UPPER_HALF.decode("ISO-8859-1"), letters)).otherwise(text)
+    return text
 
 
 def _word_text(word: Column) -> Column:
@@ -38,6 +60,7 @@ def _word_text(word: Column) -> Column:
     text = F.when(charset.isin(*UTF8_NAMES), F.make_valid_utf8(raw.cast("string"))).when(
         charset.isin(*LATIN1_NAMES), F.decode(raw, "ISO-8859-1")
     )
+    text = text.otherwise(_single_byte_text(raw, charset))
     return F.coalesce(text, word)
 
 
