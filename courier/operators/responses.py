@@ -106,11 +106,12 @@ def _busy_pairs(o: DataFrame, r: DataFrame) -> DataFrame:
 
 def _address_join(o: DataFrame, r: DataFrame, same: list[tuple[str, str]] | None = None) -> DataFrame:
     """Pairs whose addresses match crosswise, and whose columns in ``same`` are equal, that meet the other conditions."""
-    busy = _busy_pairs(o, r).persist()
+    busy = _busy_pairs(o, r)
     same = [("o_recipient", "responder"), ("original_sender", "r_recipient"), *(same or [])]
-    count = busy.limit(BROADCAST_PAIRS + 1).count()
-    if count:
-        busy = F.broadcast(busy) if count <= BROADCAST_PAIRS else busy
+    few = busy.limit(BROADCAST_PAIRS + 1).collect()
+    if few:
+        if len(few) <= BROADCAST_PAIRS:
+            busy = F.broadcast(o.sparkSession.createDataFrame(few, busy.schema))
         mine = (F.col("original_sender") == F.col("a")) & (F.col("o_recipient") == F.col("b"))
         theirs = (F.col("r_recipient") == F.col("a")) & (F.col("responder") == F.col("b"))
         parts = F.coalesce("parts", F.lit(1))

@@ -191,24 +191,24 @@ def list_mail_folder(
     subfolder that does not exist gives nothing, but one of them must.
     """
     base = root.rstrip("/")
+    base = base if "://" in base or base.startswith("file:") else f"file:{base}"
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         for batch in batches:
             for name in batch["dir"]:
-                store, inner = pafs.FileSystem.from_uri(storage_uri(f"{base}/{name}" if "://" in base or base.startswith("file:") else f"file:{base}/{name}"))
+                store, inner = pafs.FileSystem.from_uri(storage_uri(f"{base}/{name}"))
                 found = store.get_file_info(inner)
                 if found.type == pafs.FileType.Directory:
                     files = [f.base_name for f in store.get_file_info(pafs.FileSelector(inner)) if f.type == pafs.FileType.File]
                     yield pd.DataFrame({"dir": name, "name": [""] + [f for f in files if f.endswith(suffix)]})
 
     folders = spark.createDataFrame([(name,) for name in dirs], "dir string").repartition(len(dirs), "dir")
-    names = folders.mapInPandas(listed, "dir string, name string").persist()
+    names = folders.mapInPandas(listed, "dir string, name string")
     if names.isEmpty():
         raise MissingFileError(f"{root} has none of the folders {', '.join(dirs)}")
-    prefix = base if "://" in base or base.startswith("file:") else f"file:{base}"
-    return names.where("name != ''").select(F.concat_ws("/", F.lit(prefix), "dir", "name").alias("uri"))
+    return names.where("name != ''").select(F.concat_ws("/", F.lit(base), "dir", "name").alias("uri"))
 
 
 def map_files(
