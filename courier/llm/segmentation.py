@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Words with the spaces before them, or spaces at the end of a text.
 _WORDS = re.compile(" *[^ ]+| +")
+# The same, with Latin letters and digits apart from all other signs, for vocabularies whose pieces never mix them.
+LATIN = "A-Za-z0-9À-ÖØ-öø-ɏ"
+_FINE_WORDS = re.compile(f" *(?:[{LATIN}]+|[^{LATIN} ]+)| +")
+_MIXED = re.compile(f"[{LATIN}][^{LATIN} ]|[^{LATIN} ][{LATIN}]")
 MOST_WORDS = 300_000
 
 #: A segmentation: its score and its piece ids.
@@ -69,7 +73,8 @@ class PieceLattice:
         # Every beginning of a piece, with the piece's id and score where it is one itself.
         self.table: dict[str, tuple[int, float] | tuple[()]] = {piece[:i]: () for piece in self.scores for i in range(1, len(piece))}
         self.table |= self.scores
-        self.known: dict[str, list[Segmentation]] = {}
+        self.split = (_WORDS if any(map(_MIXED.search, self.scores)) else _FINE_WORDS).findall
+        self.known: dict[str, tuple[float, tuple[int, ...], float, list[Segmentation]]] = {}
 
     def segment_word(self, word: str) -> list[Segmentation]:
         """The ``n`` best segmentations of a word, best first."""
@@ -129,25 +134,26 @@ class PieceLattice:
         if len(known) > MOST_WORDS:
             known.clear()
         ids: list[int] = []
-        total, changes = 0.0, []
-        for word in _WORDS.findall(" " + text):
-            options = known.get(word)
-            if options is None:
-                options = known[word] = self.segment_word(word)
-            score, pieces = options[0]
-            for other, instead in options[1:]:
-                changes.append((score - other, len(ids), len(pieces), instead))
+        total, changes, most = 0.0, [], math.inf if self.n > 1 else 0.0
+        for word in self.split(" " + text):
+            try:
+                score, pieces, loss, others = known[word]
+            except KeyError:
+                (score, pieces), *others = self.segment_word(word)
+                loss = score - others[0][0] if others else math.inf
+                known[word] = score, pieces, loss, others
+            if loss < most:
+                # Only the n - 1 cheapest changes can matter: any other is worse than each of them alone.
+                for other, instead in others:
+                    insort(changes, (score - other, len(ids), len(pieces), instead))
+                del changes[self.n - 1 :]
+                most = changes[-1][0] if len(changes) == self.n - 1 else math.inf
             total += score
             ids += pieces
         return [(total, [(0, 0, tuple(ids))]), *self._combined(total, changes)]
 
-    def _combined(self, total: float, changes: list[tuple[float, int, int, tuple[int, ...]]]):
-        """The next best segmentations: sets of changes to different words, by what they cost together.
-
-        A set that holds a change outside the ``n`` - 1 cheapest is worse than
-        each of these alone, so no other change matters.
-        """
-        cheapest = heapq.nsmallest(self.n - 1, changes)
+    def _combined(self, total: float, cheapest: list[tuple[float, int, int, tuple[int, ...]]]):
+        """The next best segmentations: sets of changes to different words, by what they cost together."""
         found, open_sets = [], [(cost, (i,)) for i, (cost, *_) in enumerate(cheapest)]
         heapq.heapify(open_sets)
         while open_sets and len(found) < self.n - 1:
