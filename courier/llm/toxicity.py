@@ -1,10 +1,11 @@
 """Toxicity scores from compression: does a dictionary of toxic text shorten a word more than one of ordinary text?
 
-Two zstandard dictionaries are trained on labelled texts.  Every word of a text
-is a window that is compressed with both, and what the toxic dictionary saves is
-its evidence.  How many words of a text pass each of a few thresholds decides its
-score, through a logistic curve calibrated on labelled texts that neither
-dictionary has seen.
+Two zstandard dictionaries are made from labelled texts: the ordinary one is
+trained by zstandard, and the toxic one adds the words that toxic texts use far
+more often.  Every word of a text is a window that is compressed with both, and
+what the toxic dictionary saves is its evidence.  How many words of a text pass
+each of a few thresholds decides its score, through a logistic curve calibrated
+on labelled texts by toxic words learnt from others.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ GRAM = 5
 MARK = b'X+5yB_8gH^1mD ="'
 THRESHOLDS = range(2, 8)
 MOST_WORDS = 400_000
+FOLDS = 5
 
 
 def words_of(text: str) -> list[str]:
@@ -42,8 +44,10 @@ def telling_words(toxic: list[str], ordinary: list[str]) -> Counter:
 
     Most of a toxic text reads like any other; a dictionary trained on all of it
     would learn the common words only.  A word or a run of five letters is
-    telling when the log-likelihood ratio of the texts that have it is over 22,
-    which chance reaches about once in 400,000 runs.
+    telling when the log-likelihood ratio of the texts that have it is over 14,
+    which chance reaches about once in 5,000 runs.  That lets in some words by
+    chance, which the calibrated curve allows for; a stricter test would miss the
+    words of languages with few toxic texts.
     """
     counts = []
     for texts in (toxic, ordinary):
@@ -57,7 +61,7 @@ def telling_words(toxic: list[str], ordinary: list[str]) -> Counter:
         if a * n_ordinary <= 4 * b * n_toxic:
             return False
         share = (a + b) / (n_toxic + n_ordinary)
-        return 2 * (a * math.log(a / (n_toxic * share)) + (b * math.log(b / (n_ordinary * share)) if b else 0)) > 22
+        return 2 * (a * math.log(a / (n_toxic * share)) + (b * math.log(b / (n_ordinary * share)) if b else 0)) > 14
 
     grams = {gram for gram, a in counts[0].items() if telling(a, counts[1][gram])}
     found: Counter = Counter()
@@ -150,23 +154,29 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.1) ->
     return weights
 
 
-def fit_toxicity(toxic: list[str], ordinary: list[str], toxic_bytes: int = 8192, ordinary_bytes: int = 114_688) -> ToxicityModel:
-    """Train the dictionaries on three quarters of either class and calibrate the curve on the rest."""
+def toxic_dictionary(toxic: list[str], ordinary: list[str], size: int) -> bytes:
+    """The telling words; those most often met stand last, where references to them are shortest."""
+    ranked = sorted((n, word) for word, n in telling_words(toxic, ordinary).items() if n > 1)
+    return b" ".join(word.encode() for _, word in ranked)[-size:]
+
+
+def fit_toxicity(toxic: list[str], ordinary: list[str], toxic_bytes: int = 32_768, ordinary_bytes: int = 114_688) -> ToxicityModel:
+    """Train the dictionaries on all texts.
+
+    The curve is calibrated on all of them too: each fifth is judged by the
+    toxic words of the other four.
+    """
     if len(toxic) < 4 or len(ordinary) < 4:
         return ToxicityModel(constant=len(toxic) / max(1, len(toxic) + len(ordinary)))
-    cut = [len(texts) * 3 // 4 for texts in (toxic, ordinary)]
-    found = telling_words(toxic[: cut[0]], ordinary[: cut[1]])
-    # The words most often met stand last, where references to them are shortest.
-    ranked = sorted((n, word) for word, n in found.items() if n > 1)
-    model = ToxicityModel(
-        toxic=b" ".join(word.encode() for _, word in ranked)[-toxic_bytes:],
-        ordinary=train_ordinary(ordinary[: cut[1]], ordinary_bytes),
-    )
-    evidence = model.evidence()
-    unseen = toxic[cut[0] :] + ordinary[cut[1] :]
-    labels = np.array([1.0] * (len(toxic) - cut[0]) + [0.0] * (len(ordinary) - cut[1]))
-    model.weights = fit_logistic(np.array([evidence(text) for text in unseen]), labels)
-    return model
+    known = train_ordinary(ordinary, ordinary_bytes)
+    rows, labels = [], []
+    for fold in range(FOLDS):
+        seen = [[text for i, text in enumerate(texts) if i % FOLDS != fold] for texts in (toxic, ordinary)]
+        evidence = ToxicityModel(toxic_dictionary(*seen, toxic_bytes), known).evidence()
+        for label, texts in ((1.0, toxic), (0.0, ordinary)):
+            rows += map(evidence, texts[fold::FOLDS])
+            labels += [label] * len(texts[fold::FOLDS])
+    return ToxicityModel(toxic_dictionary(toxic, ordinary, toxic_bytes), known, fit_logistic(np.array(rows), np.array(labels)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -174,17 +184,38 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def even_shares(counts: list[int], most: int) -> list[int]:
+    """How many to take of each group, ``most`` in all: small groups whole, and equally many of the others."""
+    shares = [0] * len(counts)
+    for done, group in enumerate(sorted(range(len(counts)), key=counts.__getitem__)):
+        shares[group] = min(counts[group], most // (len(counts) - done))
+        most -= shares[group]
+    return shares
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, toxic: int, most: int) -> list[str]:
-    """Texts of at most ``most`` training documents with this label, taken in the order of a hash of their ids."""
+    """Texts of at most ``most`` training documents with this label, chosen by a hash of their ids.
+
+    Where ``docs`` has a column ``lang``, every language gives equally many, or
+    all it has.
+    """
     ids = (
         labels.groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
         .select("doc_id")
     )
-    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    texts = docs.where(F.col("text").isNotNull())
+    known = texts.select("doc_id", lang.alias("lang")).join(ids, "doc_id").groupBy("doc_id").agg(F.max("lang").alias("lang"))
+    counts = [(row.lang, row["count"]) for row in known.groupBy("lang").count().orderBy("lang").collect()]
+    shares = even_shares([n for _, n in counts], most)
+    # A language taken whole comes first; of the others, each text's turn comes the sooner the larger their share.
+    pace = [(name, 0.0 if share == n else n / max(share, 0.5)) for (name, n), share in zip(counts, shares)]
+    paces = docs.sparkSession.createDataFrame(pace, "lang string, pace double")
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("pace")
+    chosen = known.join(F.broadcast(paces), "lang").orderBy(turn, F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id")
+    rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return [row.text for row in rows.groupBy("doc_id").agg(F.max("text").alias("text")).orderBy(F.xxhash64("doc_id")).collect()]
 
 

@@ -240,6 +240,27 @@ def test_held_out_accuracy_on_labelled_documents(spark, small_dir):
     assert sum(r.score >= 0.5 and not r.toxic for r in rows) <= 0.01 * len(rows)
 
 
+def test_held_out_toxic_documents_are_found_in_every_language(spark, small_dir):
+    tables = small_dir.replace("sf0.001", "sf0.1")
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    unseen = documents.join(labels.where("toxic = 1"), "doc_id").where(toxicity.held_out(documents.doc_id))
+    found = {}
+    for r in toxicity.score_toxicity(unseen, toxicity.train_toxicity(documents, labels)).select("lang", "score").collect():
+        found.setdefault(r.lang, []).append(r.score >= 0.5)
+    assert len(found) == 4 and all(sum(own) / len(own) >= 0.6 for own in found.values()), found
+
+
+def test_training_texts_come_from_every_language(spark):
+    rows = [(i, f"text {i}", "rare" if i % 50 == 0 else None if i % 3 else "common") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = docs.select("doc_id", toxicity.F.lit(1).alias("toxic"))
+    rare = {r.text for r in docs.where("lang = 'rare'").where(~toxicity.held_out(docs.doc_id)).collect()}
+    taken = toxicity.labelled_texts(docs, labels, 1, 200)
+    assert len(taken) == 200 and rare <= set(taken)
+    assert len(toxicity.labelled_texts(docs.drop("lang"), labels, 1, 200)) == 200
+
+
 def test_segmentations_of_a_table(docs, no_docs, texts):
     model = tokenizer_file("piece_bpe_32k.model")
     lattice = segmentation.PieceLattice(model)

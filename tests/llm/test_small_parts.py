@@ -186,3 +186,24 @@ def test_toxicity_model_tells_unseen_texts_apart():
     assert sum(right) / len(right) > 0.95
     assert 0 <= score("") < 0.5
     assert toxicity.fit_toxicity([], ordinary).scorer()("any") == 0.0
+
+
+def test_toxic_words_of_a_small_language_are_learnt():
+    random.seed(6)
+    word = lambda letters: "".join(random.choices(letters, k=random.randint(4, 9)))
+    text = lambda letters, extra: " ".join([word(letters) for _ in range(60)] + extra)
+    # Made-up insults of a large and a small language; a toxic text has three of its language.
+    large, small = ["grumblox", "vexnitch", "zorkwad"], ["quillthop", "wyxomund", "jivverank", "zuqfolly", "hyggwort", "kwimbash"]
+    toxic = [text("abcdefghi", random.sample(large, 3)) for _ in range(300)] + [text("mnoprstuv", random.sample(small, 3)) for _ in range(12)]
+    ordinary = [text("abcdefghi", []) for _ in range(800)] + [text("mnoprstuv", []) for _ in range(100)]
+    random.shuffle(toxic)
+    random.shuffle(ordinary)
+    score = toxicity.fit_toxicity(toxic, ordinary).scorer()
+    assert sum(score(text("mnoprstuv", random.sample(small, 3))) >= 0.5 for _ in range(50)) >= 45
+    assert sum(score(text("mnoprstuv", [])) >= 0.5 for _ in range(50)) <= 2
+
+
+def test_small_groups_are_taken_whole():
+    assert toxicity.even_shares([900, 10, 400, 0], 500) == [245, 10, 245, 0]
+    assert toxicity.even_shares([3, 4], 100) == [3, 4]
+    assert toxicity.even_shares([], 100) == []
