@@ -7,10 +7,9 @@ their order does not matter.
 
 A vector has two parts.  The exact part, four random 64-bit numbers from the
 paragraph's SHA-256, tells different documents apart.  The likeness part has 256
-counters of 16 bits: each run of three words in the paragraph adds +1 or -1 to
+counters of 32 bits: each run of three words in the paragraph adds +1 or -1 to
 each of them, by a hash of the run.  Such counters keep distances, so two
 fingerprints tell what share of their word runs two documents have in common.
-Likeness is reliable while a run occurs less than 32,768 times in a document.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.counters - other.counters)
 
     def __str__(self) -> str:
-        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.counters.astype("<i2").tobytes()).decode()
+        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.counters.astype("<i4").tobytes()).decode()
 
     def likeness(self, other: Fingerprint) -> float:
         """The share of word runs in common, from 0 to 1; exactly 1 for equal fingerprints."""
@@ -73,6 +72,8 @@ def fingerprint(text: str) -> Fingerprint:
         words += (0, 0)
     hashed = np.array(words, dtype=np.uint64)
     runs = _mixed(_mixed(_mixed(hashed[:-2]) + hashed[1:-1]) + hashed[2:])
+    # Blank lines have no words, so what stands around them says nothing about the text.
+    runs = runs[(hashed[:-2] | hashed[1:-1] | hashed[2:]) != 0]
     ones = np.zeros(COUNTERS, dtype=np.int64)
     for low in range(0, len(runs), 4080):
         part = runs[low : low + 4080]
@@ -81,7 +82,7 @@ def fingerprint(text: str) -> Fingerprint:
         # Sums of 255 bits fit a byte, which is by far the fastest way to add them up.
         ones += bits[:full].reshape(-1, 255, COUNTERS).sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
         ones += bits[full:].sum(axis=0, dtype=np.uint8)
-    return Fingerprint(exact, (2 * ones - len(runs)).astype(np.int16))
+    return Fingerprint(exact, (2 * ones - len(runs)).astype(np.int32))
 
 
 def replace_end(text: str, old: Fingerprint, keep: int, end: str) -> Fingerprint:

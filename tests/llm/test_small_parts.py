@@ -65,6 +65,15 @@ def test_likeness_follows_shared_text():
     assert first.likeness(first) == 1.0
 
 
+def test_blank_lines_and_repeated_words_do_not_distort_likeness():
+    random.seed(8)
+    paragraph = lambda: " ".join(str(random.random()) for _ in range(8))
+    first, other = ("\n\n".join(paragraph() for _ in range(100)) for _ in range(2))
+    assert fingerprints.fingerprint(first).likeness(fingerprints.fingerprint(other)) < 0.25
+    often = fingerprints.fingerprint("word " * 40_000)
+    assert often.likeness(fingerprints.fingerprint("word " * 26_667)) == pytest.approx(12 / 13, abs=0.01)
+
+
 def _common_in_order(a, b):
     rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, j in itertools.product(range(len(a)), range(len(b))):
