@@ -85,7 +85,7 @@ PROPOSALS = {
     "email": re.compile(r"[\w.+-]{2,64} ?[\[(]at[\])] ?[\w-]{2,64}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z]{2,})+"),
     "phone": re.compile(r"(?:[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?<![\w.-].{12})|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4})(?![\w-])"),
     "card": re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?<![0-9-].{19})(?![0-9-])"),
-    "secret": re.compile(r"""[=:]\s{0,3}["']?([A-Za-z0-9_+/-]{16,256})"""),
+    "secret": re.compile(r"""[=:]\s{0,3}["']?([A-Za-z0-9_+/-]{16,}+)"""),
     "person": re.compile(r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof)\. |(?<=name is ))([A-Z][a-z]{1,30}(?: [A-Z][a-z]{1,30})?)"),
 }
 

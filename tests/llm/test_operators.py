@@ -222,6 +222,16 @@ def test_personal_data_is_found_and_masked(spark, docs, no_docs):
     assert personal_data.find_personal_data(no_docs, personal_data.train_classifier(no_docs)).isEmpty()
 
 
+def test_long_secrets_are_masked_whole(spark):
+    # Made-up keys.
+    rng = random.Random(4)
+    key = lambda n: "".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=n))
+    rows = [(i, f"token = {key(40)} ok") for i in range(50)] + [(50, f"private key: {key(2000)} ok")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    masked = personal_data.mask_personal_data(table, personal_data.train_classifier(table))
+    assert masked.where("doc_id = 50").first().text == "private key: <secret> ok"
+
+
 def test_toxicity_scores_need_no_labels(spark, docs, no_docs):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
