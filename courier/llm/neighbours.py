@@ -3,7 +3,7 @@
 A table rotates every unit vector by fast pseudo-random rotations and files it
 under the signed axis it lies closest to.  A query looks under the few axes that
 it lies closest to itself, in every table, and what it finds there is ranked by
-the exact cosine.
+the exact cosine.  A query that finds too little there is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courier.session import scratch_path
+from courier.sources.sinks import write_table
+
 TABLES = 12
 PROBES = 8
 BLOCK = 4096
@@ -78,42 +81,23 @@ def _cosines(vectors: np.ndarray, norms: np.ndarray, query: np.ndarray) -> np.nd
     return (vectors * query).sum(axis=1) / (norms * np.sqrt((query * query).sum()))
 
 
-def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES
-) -> DataFrame:
-    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, by largest cosine.
+def _met(stored: DataFrame, asked: DataFrame, place: list[str], k: int) -> DataFrame:
+    """The ``k`` best vectors of each block for every query sent to the block's place: ``query_id``, ``vec_id``, ``score``.
 
-    Both have ``vec_id`` and ``embedding`` (others are ignored); a query's own id
-    is no candidate.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``; ties go to the smaller id.  Vectors that are null, zero, or hold
-    null or non-finite components take no part, and neither do rows without an
-    id; vectors of different widths are never compared.  Rows that repeat an id
-    count once.  An empty table gives an empty result.
-
-    Of equal vectors only the ``k`` + 1 smallest ids are filed: no other can be
-    among a query's nearest.  An axis with many vectors is dealt to several
-    tasks, each with a bounded block of them, and every task passes on only the
-    best ``k`` of its block for each query.
+    A place with many vectors is dealt to several tasks, each with a bounded
+    block of them.
     """
-    clean = lambda rows: rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vec")
-    )
-    same = Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("vec_id")
-    index = clean(vectors).dropDuplicates(["vec_id"]).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    filed = _filed(index, "vec_id", tables, 1)
-    asked = _filed(clean(queries).dropDuplicates(["vec_id"]).withColumnRenamed("vec_id", "query_id"), "query_id", tables, probes)
-    place = ["width", "tab", "axis"]
-    # One row per table and axis, whatever the number of vectors.
-    blocks = filed.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    # One row per place, whatever the number of vectors.
+    blocks = stored.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     none = F.lit(None).cast("long")
-    stored = filed.join(F.broadcast(blocks), place).select(
+    held = stored.join(F.broadcast(blocks), place).select(
         *place, F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), none.alias("query_id"), "vec_id", "vec"
     )
     sent = asked.join(F.broadcast(blocks), place).select(
         *place, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "query_id", none.alias("vec_id"), "vec"
     )
     place = [*place, "block"]
-    met = stored.unionByName(sent).repartition(*place).sortWithinPartitions(*place, F.col("query_id").asc_nulls_first())
+    met = held.unionByName(sent).repartition(*place).sortWithinPartitions(*place, F.col("query_id").asc_nulls_first())
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         here, ids, held = None, [], []
@@ -139,10 +123,46 @@ def nearest_vectors(
                 found += [(int(query_id), int(names[i]), float(scores[i])) for i in best if scores[i] > -np.inf]
             yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    candidates = met.mapInPandas(rank, "query_id bigint, vec_id bigint, score double").dropDuplicates(["query_id", "vec_id"])
+    return met.mapInPandas(rank, "query_id bigint, vec_id bigint, score double")
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        candidates.withColumn("rank", F.row_number().over(nearest))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+    ranked = candidates.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_vectors(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES
+) -> DataFrame:
+    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, by largest cosine.
+
+    Both have ``vec_id`` and ``embedding`` (others are ignored); a query's own id
+    is no candidate.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``score``; ties go to the smaller id.  Vectors that are null, zero, or hold
+    null or non-finite components take no part, and neither do rows without an
+    id; vectors of different widths are never compared.  Rows that repeat an id
+    count once.  An empty table gives an empty result.
+
+    Of equal vectors only the ``k`` + 1 smallest ids are filed: no other can be
+    among a query's nearest.  Queries for which the tables give fewer than ``k``
+    are compared with all vectors of their width, so they get ``k`` or all there
+    are.
+    """
+    clean = lambda rows: rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vec")
     )
+    same = Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("vec_id")
+    index = clean(vectors).dropDuplicates(["vec_id"]).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    filed = _filed(index, "vec_id", tables, 1)
+    sought = clean(queries).dropDuplicates(["vec_id"]).withColumnRenamed("vec_id", "query_id")
+    asked = _filed(sought, "query_id", tables, probes)
+    found = _ranked(_met(filed, asked, ["width", "tab", "axis"], k), k)
+    found = write_table(found, scratch_path(vectors.sparkSession, "nearest"))
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = sought.join(full, "query_id", "left_anti")
+    if short.isEmpty():
+        return found
+    width = F.size("vec").alias("width")
+    compared = _met(index.select(width, "vec_id", "vec"), short.select(width, "query_id", "vec"), ["width"], k)
+    return found.join(full, "query_id", "left_semi").unionByName(_ranked(compared, k))

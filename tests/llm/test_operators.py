@@ -208,6 +208,24 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_vectors(frame.limit(0), frame.limit(0)).isEmpty()
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    cluster = centre + 0.05 * rng.normal(size=(5000, 64))
+    opposite = -centre + 0.05 * rng.normal(size=(3, 64))
+    vectors = np.concatenate([cluster, opposite])
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_vectors(frame, frame.where("vec_id >= 5000")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for query in range(5000, 5003):
+        scores = unit @ unit[query]
+        scores[query] = -2
+        own = sorted((r.rank, r.vec_id) for r in got if r.query_id == query)
+        assert own == list(enumerate(np.argsort(-scores, kind="stable")[:5].tolist(), 1))
+    few = frame.where("vec_id < 4")
+    assert sorted((r.query_id, r.rank) for r in neighbours.nearest_vectors(few, few).collect()) == [(q, n) for q in range(4) for n in (1, 2, 3)]
+
+
 def test_personal_data_is_found_and_masked(spark, docs, no_docs):
     # Made-up addresses and keys.
     secret = "token = \"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b\""
