@@ -3,10 +3,10 @@
 An encoded word is ``=?charset?B?base64?=`` or ``=?charset?Q?text?=`` (in Q,
 ``_`` is a space and ``=XX`` a byte).  Each is replaced by its text, and white
 space between two adjacent encoded words is removed.  Subjects without ``=?``
-are returned unchanged without any of this work.  Words in UTF-8 and in the
-single-byte charsets of mail (US-ASCII, ISO-8859, Windows and KOI8) are decoded,
-and bytes that mean nothing in their charset become U+FFFD; a word in another
-charset, or with a malformed payload, is kept as written.
+are returned unchanged without any of this work.  Words in every charset that
+Java knows are decoded, and bytes that mean nothing in their charset become
+U+FFFD; a word in an unknown charset, or with a malformed payload, is kept as
+written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ ENCODED_WORD = r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?="
 TOKEN = r"=\?[^?\s]+\?[BbQq]\?[^?\s]*\?=|[^=]+|="
 WHOLE_WORD = f"^{ENCODED_WORD}$"
 
-# Charsets decoded here, upper-cased as they appear in encoded words.
+# Charsets decoded by built-in functions, upper-cased as they appear in encoded words.
 UTF8_NAMES = ["UTF-8", "UTF8"]
 LATIN1_NAMES = ["ISO-8859-1", "ISO8859-1", "LATIN1", "US-ASCII", "ASCII"]
 SINGLE_BYTE_NAMES = [
@@ -45,6 +45,16 @@ def _single_byte_text(raw: Column, charset: Column) -> Column:
     return text
 
 
+def _java_text(raw: Column, charset: Column) -> Column:
+    """Text of bytes in any charset that Java knows, or null for an unknown one.
+
+    Spark's ``decode`` knows a few charsets only; Java's decoder of URLs takes
+    bytes as ``%XX`` and the name of any charset.
+    """
+    escaped = F.regexp_replace(F.hex(raw), "(..)", "%$1")
+    return F.try_reflect(F.lit("java.net.URLDecoder"), F.lit("decode"), escaped, charset)
+
+
 def _word_text(word: Column) -> Column:
     """Text of one encoded word, or the word itself when it cannot be decoded."""
     charset = F.upper(F.substring_index(F.regexp_extract(word, ENCODED_WORD, 1), "*", 1))
@@ -60,7 +70,7 @@ def _word_text(word: Column) -> Column:
     text = F.when(charset.isin(*UTF8_NAMES), F.make_valid_utf8(raw.cast("string"))).when(
         charset.isin(*LATIN1_NAMES), F.decode(raw, "ISO-8859-1")
     )
-    text = text.otherwise(_single_byte_text(raw, charset))
+    text = text.otherwise(F.coalesce(_single_byte_text(raw, charset), _java_text(raw, charset)))
     return F.coalesce(text, word)
 
 
