@@ -59,7 +59,8 @@ def _frequent_pairs(symbols: np.ndarray, least: int, most: int) -> tuple[np.ndar
     Returns the pairs, the positions where one of them starts, and which one it
     is there.  All pairs are counted in a table of buckets; in each full bucket
     one pair speaks for it and is counted exactly, and a pair hidden behind it is
-    met in a later round.
+    met in a later round.  When no speaker is frequent, the pairs left in full
+    buckets are all counted.
     """
     mixed = symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)
     buckets = (mixed >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp)
@@ -70,31 +71,31 @@ def _frequent_pairs(symbols: np.ndarray, least: int, most: int) -> tuple[np.ndar
     speaker = np.zeros(1 << _BUCKET_BITS, dtype=np.uint64)
     speaker[buckets] = keys
     own = speaker[buckets] == keys
-    places, buckets = places[own], buckets[own]
-    counts = np.bincount(buckets, minlength=1 << _BUCKET_BITS)
+    counts = np.bincount(buckets[own], minlength=1 << _BUCKET_BITS)
+    if (counts >= least).any():
+        places, buckets = places[own], buckets[own]
+    else:
+        speaker, buckets, counts = np.unique(keys, return_inverse=True, return_counts=True)
     chosen = np.flatnonzero(counts >= least)
     chosen = chosen[np.argsort(-counts[chosen], kind="stable")][:most]
-    rank = np.full(1 << _BUCKET_BITS, -1, dtype=np.int32)
+    rank = np.full(len(speaker), -1, dtype=np.int32)
     rank[chosen] = np.arange(len(chosen))
     which = rank[buckets]
     pairs = np.stack([speaker[chosen] >> np.uint64(32), speaker[chosen] & np.uint64(0xFFFFFFFF)], axis=1)
     return pairs.astype("<u4"), places[which >= 0], which[which >= 0]
 
 
-def compress(ids: np.ndarray, first: int, most_rules: int = 15_000, rounds: int = 4, least: int = 6) -> Grammar:
-    """Replace frequent neighbouring pairs by new symbols, ``rounds`` times or until none is frequent.
+def compress(ids: np.ndarray, first: int, at_once: int = 4000, least: int = 6) -> Grammar:
+    """Replace neighbouring pairs by new symbols until none occurs ``least`` times.
 
-    All ids lie below ``first``.  Each round counts every pair, gives the most
-    frequent ones an equal share of the symbols that are left, and replaces
-    their occurrences from left to right; of two that overlap, the left one is
-    replaced.
+    All ids lie below ``first``.  Each round counts every pair, gives the
+    ``at_once`` most frequent ones new symbols, and replaces their occurrences
+    from left to right; of two that overlap, the left one is replaced.
     """
     symbols = np.asarray(ids, dtype="<u4")
     rules, lengths = np.zeros((0, 2), dtype="<u4"), np.zeros(0, dtype=np.int64)
-    for left in range(rounds, 0, -1):
-        if len(symbols) < 2:
-            break
-        pairs, places, which = _frequent_pairs(symbols, least, (most_rules - len(rules)) // left)
+    while len(symbols) > 1:
+        pairs, places, which = _frequent_pairs(symbols, least, at_once)
         if not len(pairs):
             break
         # Of neighbouring places every second one can be replaced.

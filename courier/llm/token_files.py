@@ -3,11 +3,14 @@
 A file holds the ids of consecutive documents as one stream, cut into blocks of
 a fixed number of ids.  Layout, all numbers little-endian::
 
-    block*    rules (2 x uint32 each), rule lengths (uint32 each), symbols (uint16, or uint32 if they need it)
+    block*    rules (2 x uint32 each), rule lengths (uint32 each), symbols (see below)
     documents ids (int64), null flags (uint8), id counts (int64)
     footer    JSON: first nonterminal, blocks, place of the documents
     length    of the footer (uint64), then the magic bytes
 
+Symbols are uint16; if some need 17 bits, the highest bits of all follow, eight
+to a byte; if some need more, symbols are uint32.
+
 Each block has its own grammar, so any range of ids is decoded from the blocks
 that hold it, and of these only the symbols that cover it.
 """
@@ -73,12 +76,15 @@ class TokenFileWriter:
 
     def _block(self, ids: np.ndarray) -> None:
         grammar = compress(ids, self.first)
-        kind = "<u2" if self.first + len(grammar.rules) <= 1 << 16 else "<u4"
+        bits = (self.first + len(grammar.rules) - 1).bit_length()
+        kind = "<u2" if bits <= 17 else "<u4"
         at = self.out.tell()
         for part in (grammar.rules, grammar.lengths.astype("<u4"), grammar.symbols.astype(kind)):
             self.out.write(part.tobytes())
+        if bits == 17:
+            self.out.write(np.packbits(grammar.symbols >= 1 << 16).tobytes())
         self.blocks.append(
-            {"at": at, "rules": len(grammar.rules), "symbols": len(grammar.symbols), "kind": kind, "ids": len(ids)}
+            {"at": at, "rules": len(grammar.rules), "symbols": len(grammar.symbols), "kind": kind, "bits": bits, "ids": len(ids)}
         )
 
     def close(self) -> None:
@@ -120,6 +126,9 @@ class TokenFile:
         lengths = np.frombuffer(self._read(b["at"] + 8 * b["rules"], 4 * b["rules"]), dtype="<u4").astype(np.int64)
         width = np.dtype(b["kind"]).itemsize
         symbols = np.frombuffer(self._read(b["at"] + 12 * b["rules"], width * b["symbols"]), dtype=b["kind"])
+        if b["bits"] == 17:
+            high = np.frombuffer(self.file.read((b["symbols"] + 7) // 8), dtype="u1")
+            symbols = symbols | np.unpackbits(high, count=b["symbols"]).astype("<u4") << 16
         return Grammar(self.footer["first"], rules, lengths, symbols)
 
     def ids(self, start: int, stop: int) -> np.ndarray:

@@ -87,6 +87,15 @@ def test_documents_may_span_blocks(out_dir, monkeypatch):
     assert file.ids(240, 510).tolist() == np.concatenate([ids for _, ids in stored])[240:510].tolist()
 
 
+@pytest.mark.parametrize("first", [60_000, 65_530, 70_000, 131_070, 200_000])
+def test_symbols_of_any_width_come_back(out_dir, first):
+    ids = np.random.default_rng(1).integers(first - 90, first, size=50_003).astype("<u4")
+    writer = token_files.TokenFileWriter(f"{out_dir}/x.tok", first)
+    writer.add(1, ids.tobytes())
+    writer.close()
+    assert (token_files.TokenFile(f"{out_dir}/x.tok").ids(0, len(ids)) == ids).all()
+
+
 def test_mix_reaches_targets_and_repeats(spark, no_docs):
     rng = random.Random(1)
     rows = [(i, rng.choice(["a", "b", "b", "c", None]), rng.randint(0, 90)) for i in range(3000)] + [(7, "a", 50)] * 3

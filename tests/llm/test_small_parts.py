@@ -33,6 +33,15 @@ def test_grammar_gives_back_any_range(ids, a, b):
     assert len(packed.symbols) <= len(ids)
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    rng = np.random.default_rng(2)
+    for ids in (np.tile(rng.integers(0, 500, size=1000), 200), rng.integers(0, 300, size=200_000), np.zeros(5000)):
+        packed = grammar.compress(ids.astype("<u4"), 500)
+        assert (packed.expand() == ids).all()
+        _, counts = np.unique(np.stack([packed.symbols[:-1], packed.symbols[1:]]), axis=1, return_counts=True)
+        assert max(counts, default=0) < 6
+
+
 def test_escaped_text_has_no_control_strings_and_comes_back():
     template = chat.ChatTemplate()
     controls = template.controls()
