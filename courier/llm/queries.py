@@ -11,6 +11,9 @@ from courier.llm import (
     near_duplicates,
     neighbours,
     personal_data,
+    phrases,
+    quality,
+    search,
     segmentation,
     token_counts,
     token_files,
@@ -88,3 +91,21 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three best segmentations of every document into pieces."""
     return segmentation.encode_documents(documents(spark, sf_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's best phrases of two to four words."""
+    return phrases.mine_collocations(documents(spark, sf_dir))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures of every document, and whether it passes the quality rules."""
+    judged = quality.judge_documents(documents(spark, sf_dir).select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
