@@ -97,6 +97,9 @@ def measure_text(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
     by_word = _with(words, lambda words: F.struct(F.size(words).alias("n"), _repeated_words(words).alias("repeat")))
     by_line = _with(lines, lambda lines: F.struct(F.size(lines).alias("n"), F.size(F.array_distinct(lines)).alias("distinct")))
+    # In columns of their own, so that they are worked out once for all measures.
+    counted = docs.withColumns({"_by_word": by_word, "_by_line": by_line})
+    by_word, by_line = F.col("_by_word"), F.col("_by_line")
     measured = {
         "n_words": by_word["n"],
         "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")),
@@ -105,7 +108,7 @@ def measure_text(docs: DataFrame) -> DataFrame:
         "n_dup_lines": by_line["n"] - by_line["distinct"],
         "n_repeat_words": by_word["repeat"],
     }
-    return docs.withColumns({name: value.cast("long") for name, value in measured.items()})
+    return counted.withColumns({name: value.cast("long") for name, value in measured.items()}).drop("_by_word", "_by_line")
 
 
 def too_short_or_repetitive() -> Column:
