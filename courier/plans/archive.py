@@ -21,7 +21,7 @@ from courier.operators.responses import (
 )
 from courier.operators.traffic import mail_class_counts, top_broadcast_senders, top_direct_recipients
 from courier.schema import EMAIL_COLUMNS, REPORT_SCHEMA
-from courier.sources.files import fetch_manifest, list_mail_folder, read_listed_files, scan_mail_files
+from courier.sources.files import fetch_manifest, list_mail_folder, read_found_files, scan_mail_files
 from courier.sources.sinks import write_table
 
 
@@ -116,14 +116,13 @@ def mail_archive_report(files: DataFrame, out_dir: str, **scan_options) -> DataF
 def mail_folder_report(
     spark: SparkSession, folder: str, out_dir: str, n_direct: int = 3, n_broadcast: int = 3, n_responses: int = 5
 ) -> DataFrame:
-    """Read a folder of mail from storage and answer the three questions in full, as one written report.
+    """Read a folder of mail from any store and answer the three questions in full, as one written report.
 
     Messages are the ``*.txt`` files directly in the subfolders 1 to 8; their keys
     are their paths below the folder.
     """
-    files = read_listed_files(list_mail_folder(spark, folder))
-    key = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
-    emails = ingest_files(files.select(key.alias("path"), "content"), f"{out_dir}/ingest").emails
+    files = read_found_files(list_mail_folder(spark, folder))
+    emails = ingest_files(files.select("path", "content"), f"{out_dir}/ingest").emails
     direct = top_direct_recipients(emails, n_direct).select(
         F.lit("direct").alias("question"), "rank", F.col("recipient").alias("address"), F.col("direct_count").alias("count")
     )

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ DEFAULT_DIRS = "[1-8]"
 DEFAULT_SUFFIX = ".txt"
 # File contents that a task holds before it passes them on.
 BATCH_BYTES = 32 * 1024 * 1024
+_FOUND_FILES = "path string, uri string, length bigint, changed bigint"
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -72,13 +74,15 @@ def uri_to_path(uri: Column) -> Column:
     """The listing path a manifest URI names.
 
     ``file:///x``, ``file:/x`` and the bare absolute path ``/x`` all name
-    ``file:/x``; ``%20`` stands for a space.  Other forms give null.
+    ``file:/x``; ``%20`` stands for a space.  URIs of other stores, such as
+    ``hdfs://`` and ``s3://``, stay as they are.  Other forms give null.
     """
     decoded = F.replace(uri, F.lit("%20"), F.lit(" "))
     return (
         F.when(decoded.startswith("file:///"), F.concat(F.lit("file:/"), F.substring(decoded, 9, 1 << 30)))
         .when(decoded.startswith("file:/") & ~decoded.startswith("file://"), decoded)
         .when(decoded.startswith("/") & ~decoded.startswith("//"), F.concat(F.lit("file:"), decoded))
+        .when(uri.rlike("^(?!file:)[A-Za-z][A-Za-z0-9+.-]*://."), uri)
     )
 
 
@@ -130,26 +134,59 @@ def fetch_manifest(manifest: DataFrame, files: DataFrame, check: bool = True) ->
 
 
 def storage_uri(path: str) -> str:
-    """A percent-encoded URI pyarrow understands for a listing path (``file:/x`` -> ``file:///x``)."""
-    from urllib.parse import quote
+    """The URI by which ``pyarrow.fs`` finds a path: local paths are percent-encoded, URIs of other stores stay as they are."""
+    scheme, mark, _ = path.partition("://")
+    if mark and scheme != "file":
+        return path
+    return "file:///" + quote(path.removeprefix("file:").lstrip("/"), safe="/:@")
 
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path[len("file:") :]
-    scheme, sep, rest = path.partition("://")
-    return scheme + sep + quote(rest, safe="/:@")
 
+def _below(folder_uri: str, *names: str) -> str:
+    """The URI of something below a folder; options behind a question mark stay at the end."""
+    folder, mark, options = folder_uri.partition("?")
+    return "/".join([folder.rstrip("/"), *(quote(name, safe="") for name in names)]) + mark + options
 
-def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Read the bytes of every distinct file a manifest names, on the executors.
 
-    Only the normalised paths are shuffled (to drop repeats and spread the
-    work); each task then opens its files through ``pyarrow.fs``, which
-    handles local, HDFS and S3 URIs.  A file that cannot be read fails the
-    task and, after Spark's retries, the job.  Output: ``path``,
-    ``modification_time``, ``length``, ``content``, like a listing.
+def deal_by_size(files: DataFrame, partitions: int) -> DataFrame:
+    """``files`` in ``partitions`` tasks that each get about as many bytes, by their ``path`` and ``length``.
+
+    Files fall into as many groups as there are tasks, and each group deals its
+    files to all tasks in turn, the largest first, starting with another task each.
     """
-    partitions = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paths = manifest_paths(manifest).select("path").repartition(partitions, "path")
+    group = F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int")
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(F.desc("length"), "path"))
+    dealt = files.withColumn("_group", group).withColumn("_task", F.pmod(F.col("_group") + place, F.lit(partitions)).cast("int"))
+    return dealt.repartitionById(partitions, F.col("_task")).drop("_group", "_task")
+
+
+def _find_files(paths: DataFrame) -> DataFrame:
+    """Size and time of every file of ``paths``; one that isn't there fails the job."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                if path is None:
+                    raise MissingFileError("a manifest URI names no file")
+                uri = storage_uri(path)
+                store, inner = pafs.FileSystem.from_uri(uri)
+                info = store.get_file_info(inner)
+                if info.type != pafs.FileType.File:
+                    raise MissingFileError(f"manifest names a file that does not exist: {path}")
+                rows.append((path, uri, info.size, (info.mtime_ns or 0) // 1000))
+            yield pd.DataFrame(rows, columns=["path", "uri", "length", "changed"])
+
+    return paths.select("path").mapInPandas(find, _FOUND_FILES)
+
+
+def read_found_files(found: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The bytes of files whose ``path``, ``uri``, ``length`` and ``changed`` are known, dealt to tasks by size.
+
+    Output: ``path``, ``modification_time``, ``length``, ``content``, like a listing.
+    """
+    partitions = partitions or int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -161,16 +198,11 @@ def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> Dat
 
         for batch in batches:
             rows, held = [], 0
-            for path in batch["path"]:
-                if path is None:
-                    raise MissingFileError("a manifest URI names no file")
-                filesystem, inner = pafs.FileSystem.from_uri(storage_uri(path))
-                info = filesystem.get_file_info(inner)
-                if info.type != pafs.FileType.File:
-                    raise MissingFileError(f"manifest names a file that does not exist: {path}")
-                with filesystem.open_input_stream(inner) as stream:
+            for path, uri, changed in zip(batch["path"], batch["uri"], batch["changed"], strict=True):
+                store, inner = pafs.FileSystem.from_uri(uri)
+                with store.open_input_stream(inner) as stream:
                     content = stream.read()
-                rows.append((path, info.mtime_ns // 1000, len(content), content))
+                rows.append((path, changed, len(content), content))
                 held += len(content)
                 if held > BATCH_BYTES:
                     yield frame(rows)
@@ -178,37 +210,50 @@ def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> Dat
             yield frame(rows)
 
     schema = "path string, modification_time timestamp, length bigint, content binary"
-    return paths.mapInPandas(fetch, schema)
+    return deal_by_size(found, partitions).mapInPandas(fetch, schema)
+
+
+def read_listed_files(manifest: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Read the bytes of every distinct file a manifest names, on the executors.
+
+    Files can be in any store that ``pyarrow.fs`` knows.  Their sizes are looked up
+    first, so that no task gets most of the bytes; only paths and sizes are
+    shuffled.  A file that cannot be read fails the task and, after Spark's
+    retries, the job.
+    """
+    partitions = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return read_found_files(_find_files(manifest_paths(manifest).repartition(partitions, "path")), partitions)
 
 
 def list_mail_folder(
     spark: SparkSession, root: str, dirs: tuple[str, ...] = tuple("12345678"), suffix: str = DEFAULT_SUFFIX
 ) -> DataFrame:
-    """``uri`` of every file named ``*<suffix>`` directly in one of the subfolders ``dirs`` of ``root``.
+    """Every file named ``*<suffix>`` directly in one of the subfolders ``dirs`` of ``root``, for :func:`read_found_files`.
 
-    Each subfolder is listed by a task of its own.  Empty files and names that
-    start with ``_`` or ``.`` count, which Spark's own file sources leave out; a
+    ``root`` is a local path or the URI of a folder in any store that ``pyarrow.fs``
+    knows.  Each subfolder is listed by a task of its own.  Empty files and names
+    that start with ``_`` or ``.`` count, which Spark's own file sources leave out; a
     subfolder that does not exist gives nothing, but one of them must.
     """
-    base = root.rstrip("/")
-    base = base if "://" in base or base.startswith("file:") else f"file:{base}"
+    base = storage_uri(root)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         for batch in batches:
             for name in batch["dir"]:
-                store, inner = pafs.FileSystem.from_uri(storage_uri(f"{base}/{name}"))
-                found = store.get_file_info(inner)
-                if found.type == pafs.FileType.Directory:
-                    files = [f.base_name for f in store.get_file_info(pafs.FileSelector(inner)) if f.type == pafs.FileType.File]
-                    yield pd.DataFrame({"dir": name, "name": [""] + [f for f in files if f.endswith(suffix)]})
+                store, inner = pafs.FileSystem.from_uri(_below(base, name))
+                if store.get_file_info(inner).type == pafs.FileType.Directory:
+                    files = [f for f in store.get_file_info(pafs.FileSelector(inner)) if f.type == pafs.FileType.File]
+                    rows = [(f"{name}/{f.base_name}", _below(base, name, f.base_name), f.size, (f.mtime_ns or 0) // 1000) for f in files]
+                    rows = [row for row in rows if row[0].endswith(suffix)]
+                    yield pd.DataFrame([(name, None, 0, 0), *rows], columns=["path", "uri", "length", "changed"])
 
     folders = spark.createDataFrame([(name,) for name in dirs], "dir string").repartition(len(dirs), "dir")
-    names = folders.mapInPandas(listed, "dir string, name string")
-    if names.isEmpty():
+    found = folders.mapInPandas(listed, _FOUND_FILES)
+    if found.isEmpty():
         raise MissingFileError(f"{root} has none of the folders {', '.join(dirs)}")
-    return names.where("name != ''").select(F.concat_ws("/", F.lit(base), "dir", "name").alias("uri"))
+    return found.where("uri is not null")
 
 
 def map_files(

@@ -120,6 +120,39 @@ def test_read_listed_files_from_storage(spark, out_dir):
         fs.read_listed_files(missing).collect()
 
 
+def test_uris_of_other_stores_stay_as_they_are(spark):
+    uris = ["hdfs://name:9000/mail/1/a%20b.txt", "s3://bucket/1/a.txt?region=eu-west-1", "/x/a%20b.txt", "file:///x/c", "1/a.txt"]
+    table = spark.createDataFrame([(uri,) for uri in uris], "uri string")
+    paths = [row.path for row in table.select(fs.uri_to_path(F.col("uri")).alias("path")).collect()]
+    assert paths == [*uris[:2], "file:/x/a b.txt", "file:/x/c", None]
+    assert [fs.storage_uri(path) for path in paths[:4]] == [*uris[:2], "file:///x/a%20b.txt", "file:///x/c"]
+    assert fs._below("s3://bucket/mail/?region=eu-west-1", "1", "a%20 b.txt") == "s3://bucket/mail/1/a%2520%20b.txt?region=eu-west-1"
+    # An in-memory store that pyarrow.fs knows; it is empty, so the file is looked for there and missed.
+    with pytest.raises(Exception, match="does not exist: mock:///1/a.txt"):
+        fs.read_listed_files(spark.createDataFrame([("mock:///1/a.txt",)], "uri string")).collect()
+
+
+def test_files_are_dealt_by_size(spark):
+    rows = [(f"file:/x/{i}", (1 << 40 if i % 100 == 0 else 1000) + i) for i in range(1600)]
+    dealt = fs.deal_by_size(spark.createDataFrame(rows, "path string, length bigint"), 8)
+    sizes = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.sum("length").alias("size"), F.count("*").alias("n")).collect()
+    assert len(sizes) == 8 and sum(row.n for row in sizes) == 1600
+    assert max(row["size"] for row in sizes) < sum(length for _, length in rows) / 3
+
+
+def test_listed_names_are_taken_literally(spark, out_dir):
+    import os
+
+    os.makedirs(f"{out_dir}/a b/3")
+    for name in ("x%20y.txt", "x y.txt", "_é?.txt", "no.TXT"):
+        with open(f"{out_dir}/a b/3/{name}", "w") as file:
+            file.write(name)
+    got = fs.read_found_files(fs.list_mail_folder(spark, f"{out_dir}/a b"), 2).collect()
+    assert {row.path: bytes(row.content).decode() for row in got} == {f"3/{n}": n for n in ("x%20y.txt", "x y.txt", "_é?.txt")}
+    with pytest.raises(fs.MissingFileError):
+        fs.list_mail_folder(spark, f"{out_dir}/a b/3")
+
+
 def test_binary_file_scan_of_a_folder_tree(spark, out_dir):
     import os
 
