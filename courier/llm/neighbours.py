@@ -89,15 +89,15 @@ def _met(stored: DataFrame, asked: DataFrame, place: list[str], k: int) -> DataF
     """
     # One row per place, whatever the number of vectors.
     blocks = stored.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    none = F.lit(None).cast("long")
     held = stored.join(F.broadcast(blocks), place).select(
-        *place, F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), none.alias("query_id"), "vec_id", "vec"
+        *place, F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), F.lit(False).alias("asks"), F.col("vec_id").alias("id"), "vec"
     )
     sent = asked.join(F.broadcast(blocks), place).select(
-        *place, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "query_id", none.alias("vec_id"), "vec"
+        *place, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), F.col("query_id").alias("id"), "vec"
     )
     place = [*place, "block"]
-    met = held.unionByName(sent).repartition(*place).sortWithinPartitions(*place, F.col("query_id").asc_nulls_first())
+    # One column for all ids, as pandas would round whole numbers in a column with nulls.
+    met = held.unionByName(sent).repartition(*place).sortWithinPartitions(*place, "asks")
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         here, ids, held = None, [], []
@@ -105,11 +105,11 @@ def _met(stored: DataFrame, asked: DataFrame, place: list[str], k: int) -> DataF
         for batch in batches:
             found = []
             places = zip(*(batch[name].tolist() for name in place))
-            for at, query_id, vec_id, vec in zip(places, batch["query_id"], batch["vec_id"], batch["vec"]):
+            for at, asks, name, vec in zip(places, batch["asks"], batch["id"], batch["vec"], strict=True):
                 if at != here:
                     here, ids, held, matrix = at, [], [], None
-                if pd.isna(query_id):
-                    ids.append(int(vec_id))
+                if not asks:
+                    ids.append(int(name))
                     held.append(vec)
                     continue
                 if not ids:
@@ -118,9 +118,9 @@ def _met(stored: DataFrame, asked: DataFrame, place: list[str], k: int) -> DataF
                     order = np.argsort(ids)
                     matrix, names = np.stack(held)[order], np.array(ids)[order]
                     norms = np.sqrt((matrix * matrix).sum(axis=1))
-                scores = np.where(names == query_id, -np.inf, _cosines(matrix, norms, vec))
+                scores = np.where(names == name, -np.inf, _cosines(matrix, norms, vec))
                 best = np.argsort(-scores, kind="stable")[:k]
-                found += [(int(query_id), int(names[i]), float(scores[i])) for i in best if scores[i] > -np.inf]
+                found += [(int(name), int(names[i]), float(scores[i])) for i in best if scores[i] > -np.inf]
             yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     return met.mapInPandas(rank, "query_id bigint, vec_id bigint, score double")

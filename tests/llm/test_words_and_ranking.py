@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from courier.llm import phrases, quality, search
+from courier.llm import neighbours, phrases, quality, search
 
 DOCS = "doc_id bigint, text string, lang string, score double, rank string, n int, item string"
 
@@ -184,3 +184,12 @@ def test_empty_tables(spark, no_docs, docs):
     assert quality.judge_documents(no_docs).isEmpty()
     assert search.rank_documents(no_docs, items).isEmpty()
     assert search.rank_documents(docs, items.limit(0)).isEmpty()
+
+
+def test_neighbours_keep_large_ids(spark):
+    rng = random.Random(4)
+    rows = [((1 << 53) + 2 * i + 1, [rng.gauss(0, 1) for _ in range(8)]) for i in range(12)]
+    table = spark.createDataFrame([*rows, (None, [1.0] * 8)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_vectors(table, table.where(f"vec_id <= {rows[1][0]}")).collect()
+    assert {row["query_id"] for row in found} == {rows[0][0], rows[1][0]} and len(found) == 10
+    assert {row["vec_id"] for row in found} <= {i for i, _ in rows}
