@@ -19,6 +19,7 @@ from courier.operators.responses import (
     fastest_responses_keyed,
     keyed_response_times,
 )
+from courier.operators.categories import label_lines, label_rejects, message_labels
 from courier.operators.traffic import mail_class_counts, top_broadcast_senders, top_direct_recipients
 from courier.schema import EMAIL_COLUMNS, REPORT_SCHEMA
 from courier.sources.files import fetch_manifest, list_mail_folder, read_found_files, scan_mail_files
@@ -31,6 +32,12 @@ class IngestResult:
     quarantine: DataFrame
 
 
+@dataclass
+class LabelResult:
+    labels: DataFrame
+    quarantine: DataFrame
+
+
 class IngestCheckError(RuntimeError):
     """The email table and the quarantine do not partition the selected files."""
 
@@ -113,6 +120,14 @@ def mail_archive_report(files: DataFrame, out_dir: str, **scan_options) -> DataF
     return write_table(three_answers(ingested.emails), f"{out_dir}/report")
 
 
+def ingest_mail_categories(files: DataFrame, out_dir: str) -> LabelResult:
+    """Write the category labels beside the archive's messages, and what couldn't be used, below ``out_dir``."""
+    lines = write_table(label_lines(files), f"{out_dir}/lines")
+    return LabelResult(
+        write_table(message_labels(lines), f"{out_dir}/labels"), write_table(label_rejects(lines), f"{out_dir}/quarantine")
+    )
+
+
 def mail_folder_report(
     spark: SparkSession, folder: str, out_dir: str, n_direct: int = 3, n_broadcast: int = 3, n_responses: int = 5
 ) -> DataFrame:

@@ -8,9 +8,11 @@ session's ``spark.checkpoint.dir`` and return what reading them back gives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courier.operators import audit, ingest, mailboxes, responses, threads, traffic
+from courier.operators import audit, centrality, ingest, mailboxes, responses, threads, traffic
 from courier.plans import archive, journal
+from courier.plans.history import HistoryTable
 from courier.session import scratch_path
 from courier.sources import files as file_source
 from courier.sources.journal import current_versions, emails_from_journal
@@ -54,6 +56,11 @@ def ingest_mail_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.ingest_mail_manifest(mail_manifest(spark, tables_dir), mail_files(spark, tables_dir), out).emails
 
 
+def ingest_mail_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category labels of the archive's messages; what can't be used is written beside them."""
+    return archive.ingest_mail_categories(mail_files(spark, tables_dir), scratch_path(spark, "ingest-labels")).labels
+
+
 def scan_mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_source.scan_mail_files(mail_files(spark, tables_dir))
 
@@ -315,8 +322,18 @@ def email_first_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The journal's history table, merged from an empty one."""
-    return write_and_read(journal.merge_history(None, message_log(spark, tables_dir)), scratch_path(spark, "history"))
+    """The journal's history table, merged into an empty one year of arrival by year."""
+    history, rows = HistoryTable(spark, scratch_path(spark, "history")), message_log(spark, tables_dir)
+    year = F.year("ingest_ts")
+    for found in rows.select(year.alias("year")).distinct().orderBy("year").collect():
+        history.merge(rows.where(year == found["year"]))
+    merged = history.read()
+    return journal.merge_history(None, rows) if merged is None else merged
+
+
+def correspondent_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each address of the journal is."""
+    return centrality.correspondent_pagerank(journal_email_table(spark, tables_dir))
 
 
 def consolidate_mail_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
