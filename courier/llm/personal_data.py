@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.memory import releasing
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "person")
 
@@ -233,6 +235,7 @@ def train_classifier(docs: DataFrame) -> SpanClassifier:
     ones, however large the table is.
     """
 
+    @releasing
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
@@ -256,16 +259,18 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     fields = ("kind", "start", "end", "fixed")
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    @releasing
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
             spans = []
-            for text in batch["text"]:
+            for text in texts:
                 fixed = set(base_spans(text))
                 spans.append([dict(zip(fields, (*span, span in fixed))) for span in classifier.spans(text)])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "spans": spans})
+            yield pd.Series(spans, dtype="object")
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(find, "doc_id bigint, spans array<struct<kind:string,start:int,end:int,fixed:boolean>>")
+    found = F.pandas_udf(find, "array<struct<kind:string,start:int,end:int,fixed:boolean>>", F.PandasUDFType.SCALAR_ITER)
+    spans = found.asNondeterministic()(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), spans.alias("spans"))
 
 
 def mask_text(text: str, spans: list[Span]) -> str:
@@ -281,8 +286,10 @@ def mask_text(text: str, spans: list[Span]) -> str:
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """``docs`` with personal data masked in ``text``; null texts stay null and other columns are kept."""
 
-    def mask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(text=[t and mask_text(t, classifier.spans(t)) for t in batch["text"]])
+    @releasing
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([text and mask_text(text, classifier.spans(text)) for text in texts], dtype="object")
 
-    return docs.mapInPandas(mask, docs.schema)
+    masked = F.pandas_udf(mask, "string", F.PandasUDFType.SCALAR_ITER)
+    return docs.withColumn("text", masked.asNondeterministic()("text"))

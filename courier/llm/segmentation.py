@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.memory import releasing
+
 # The character that stands for a space in the pieces of a model file.
 SPACE = "▁"
 # Words with the spaces before them, or spaces at the end of a text.
@@ -192,6 +194,7 @@ def encode_documents(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
     edits = "array<struct<at:int,dropped:int,pieces:array<int>>>"
     schema = f"doc_id bigint, score double, pieces array<int>, others array<struct<score:double,edits:{edits}>>"
 
+    @releasing
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = PieceLattice(model, n)
         for batch in batches:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.memory import releasing
+
 GRAM = 5
 # Windows stand between two marks that both dictionaries hold.  Without them a
 # single word is too short: zstandard stores such blocks as they are, and looks
@@ -228,6 +230,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, m
     return fit_toxicity(labelled_texts(docs, labels, 1, most_toxic), labelled_texts(docs, labels, 0, most_ordinary))
 
 
+def text_toxicity(text: Column, model: ToxicityModel) -> Column:
+    """How likely a text is toxic, from 0 to 1; only the text goes to Python."""
+
+    @releasing
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        of = model.scorer()
+        for texts in batches:
+            yield pd.Series([of(text if isinstance(text, str) else "") for text in texts], dtype="float64")
+
+    # Called nondeterministic, so that a filter on the score doesn't work it out a second time.
+    return F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER).asNondeterministic()(text)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a column ``score``: how likely the whole text is toxic, from 0 to 1.
 
@@ -235,12 +250,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     other columns are kept.  Null and empty texts are scored as texts without
     words; equal texts have equal scores; an empty table stays empty.
     """
-    docs = docs.drop("score")
-    schema = docs.select("*", F.lit(0.0).alias("score")).schema
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of = model.scorer()
-        for batch in batches:
-            yield batch.assign(score=[of(text) if isinstance(text, str) else of("") for text in batch["text"]])
-
-    return docs.mapInPandas(score, schema)
+    return docs.drop("score").withColumn("score", text_toxicity(F.col("text"), model))
