@@ -54,7 +54,7 @@ def recipient_edges(emails: DataFrame) -> DataFrame:
     )
 
 
-def _originals(emails: DataFrame, with_key: bool) -> DataFrame:
+def original_side(emails: DataFrame, with_key: bool = False) -> DataFrame:
     """Original side: one row per message and recipient other than the sender."""
     cols = [
         F.col("msg_key").alias("original_key"),
@@ -71,7 +71,7 @@ def _originals(emails: DataFrame, with_key: bool) -> DataFrame:
     return side.where(F.col("o_recipient") != F.col("original_sender"))
 
 
-def _responses(emails: DataFrame, with_key: bool) -> DataFrame:
+def response_side(emails: DataFrame, with_key: bool = False) -> DataFrame:
     """Response side: one row per message and recipient other than the sender."""
     cols = [
         F.col("msg_key").alias("response_key"),
@@ -123,21 +123,21 @@ def _address_join(o: DataFrame, r: DataFrame, same: list[tuple[str, str]] | None
 
 def exact_pairs_with_keys(emails: DataFrame) -> DataFrame:
     """Exhaustive pairs plus ``same_key``: whether the two reply keys are equal."""
-    o = _originals(emails, with_key=False)
-    r = _responses(emails, with_key=False)
+    o = original_side(emails, with_key=False)
+    r = response_side(emails, with_key=False)
     same = (reply_key(F.col("original_subject")) == reply_key(F.col("response_subject"))).alias("same_key")
     return _address_join(o, r).select(*PAIR_COLUMNS, same)
 
 
 def match_exact_between(originals: DataFrame, candidates: DataFrame) -> DataFrame:
     """Exhaustive pairs with the original taken from ``originals`` and the response from ``candidates``."""
-    return _address_join(_originals(originals, False), _responses(candidates, False)).select(*PAIR_COLUMNS)
+    return _address_join(original_side(originals, False), response_side(candidates, False)).select(*PAIR_COLUMNS)
 
 
 def match_keyed_between(originals: DataFrame, candidates: DataFrame) -> DataFrame:
     """Keyed pairs with the original taken from ``originals`` and the response from ``candidates``."""
-    o = _originals(originals, with_key=True)
-    r = _responses(candidates, with_key=True)
+    o = original_side(originals, with_key=True)
+    r = response_side(candidates, with_key=True)
     return _address_join(o, r, [("o_reply_key", "r_reply_key")]).select(*PAIR_COLUMNS)
 
 
@@ -201,7 +201,7 @@ def fastest(timed_pairs: DataFrame, n: int) -> DataFrame:
 
 def _pairs_within(emails: DataFrame, seconds: int, with_key: bool) -> DataFrame:
     """Timed pairs at most ``seconds`` apart: a response falls into the same span of time as its original or the next."""
-    o, r = _originals(emails, with_key), _responses(emails, with_key)
+    o, r = original_side(emails, with_key), response_side(emails, with_key)
     span = F.floor(F.col("original_ts") / seconds)
     o = o.withColumn("o_span", F.explode(F.array(span, span + 1)))
     r = r.withColumn("r_span", F.floor(F.col("response_ts") / seconds))

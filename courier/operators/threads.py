@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courier.operators.responses import match_responses_exact
+from courier.operators.responses import match_responses_exact, original_side, response_side
 
 
 def _star_round(edges: DataFrame) -> DataFrame:
@@ -58,10 +58,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return current.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
 
+def thread_links(emails: DataFrame) -> DataFrame:
+    """Some of the exhaustive pairs, as ``src`` and ``dst``, that join the same messages into threads as all of them.
+
+    The distinct subjects between two addresses are matched once.  Where one
+    subject answers another, every original links to the latest response, if that is
+    later, and every response to the earliest original, if that is earlier.  All
+    pairs of these subjects lie within what this connects, with at most one link for
+    each message and matching subject.
+    """
+    o, r = original_side(emails), response_side(emails)
+    asked, answered = ["original_sender", "o_recipient"], ["r_recipient", "responder"]
+    first = F.min(F.struct(F.col("original_ts").alias("ts"), F.col("original_key").alias("key"))).alias("first")
+    last = F.max(F.struct(F.col("response_ts").alias("ts"), F.col("response_key").alias("key"))).alias("last")
+    there = o.groupBy(*asked, "original_subject").agg(first)
+    back = r.groupBy(*answered, "response_subject").agg(last)
+    crosswise = (F.col("original_sender") == F.col("r_recipient")) & (F.col("o_recipient") == F.col("responder"))
+    matched = there.join(back, crosswise).where(
+        F.col("response_subject").contains(F.col("original_subject")) & (F.col("last.ts") > F.col("first.ts"))
+    )
+    up = o.select(*asked, "original_subject", "original_key", "original_ts").join(
+        matched.select(*asked, "original_subject", "last").distinct(), [*asked, "original_subject"]
+    )
+    down = r.select(*answered, "response_subject", "response_key", "response_ts").join(
+        matched.select(*answered, "response_subject", "first").distinct(), [*answered, "response_subject"]
+    )
+    up = up.where(F.col("last.ts") > F.col("original_ts")).select(F.col("original_key").alias("src"), F.col("last.key").alias("dst"))
+    down = down.where(F.col("response_ts") > F.col("first.ts")).select(F.col("first.key").alias("src"), F.col("response_key").alias("dst"))
+    return up.unionByName(down)
+
+
 def reply_threads(emails: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``msg_key``, ``thread_key`` (least key of its component) and ``thread_size`` per message."""
-    pairs = match_responses_exact(emails) if pairs is None else pairs
-    edges = pairs.select(F.col("original_key").alias("src"), F.col("response_key").alias("dst"))
+    if pairs is None:
+        edges = thread_links(emails)
+    else:
+        edges = pairs.select(F.col("original_key").alias("src"), F.col("response_key").alias("dst"))
     comps = connected_components(edges)
     labelled = emails.select("msg_key").join(
         comps.select(F.col("node").alias("msg_key"), "root"), "msg_key", "left"

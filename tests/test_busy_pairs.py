@@ -16,7 +16,7 @@ def test_busy_pair_is_divided_and_keeps_its_pairs(spark, monkeypatch):
     plain = bag(responses.match_responses_exact(emails).collect())
     keyed = bag(responses.match_responses_keyed(emails).collect())
     monkeypatch.setattr(responses, "TASK_COMPARISONS", 10_000)
-    o, r = responses._originals(emails, False), responses._responses(emails, False)
+    o, r = responses.original_side(emails), responses.response_side(emails)
     assert {(x.a, x.b): x.parts for x in responses._busy_pairs(o, r).collect()} == {("a", "b"): 9, ("b", "a"): 9}
     assert bag(responses.match_responses_exact(emails).collect()) == plain
     assert bag(responses.match_responses_keyed(emails).collect()) == keyed
