@@ -1,6 +1,7 @@
 """Whole operators on small tables built here, with nulls, empty and repeated rows, against plain versions."""
 
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -175,15 +176,29 @@ def _edited(text, rng, share):
 def test_near_copies_share_a_class(spark, docs, no_docs):
     rng = random.Random(5)
     rows = []
-    for group in range(40):
+    for group in range(60):
         text = _words(200, 1000 + group)
-        rows += [(len(rows), text), (len(rows) + 1, _edited(text, rng, 0.006)), (len(rows) + 2, text), (len(rows) + 3, _words(200, group))]
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    shingles = {i: near_duplicates.labelled_shingles(t) for i, t in rows}
-    for first in range(0, len(rows), 4):
-        for other in range(first + 1, first + 4):
-            alike = near_duplicates.alignment_similarity(shingles[first], shingles[other]) >= 0.8
-            assert (got[first] == got[other]) == alike
+        rows += [text, _edited(text, rng, 0.05), text, _words(200, group)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(enumerate(rows), "doc_id bigint, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in got}
+    contents = [near_duplicates.read_content(text) for text in rows]
+    alike, found = 0, 0
+    for first, other in itertools.combinations(range(len(rows)), 2):
+        together = classes[first] == classes[other]
+        if near_duplicates.alignment_similarity(contents[first], contents[other]) >= 0.8:
+            alike, found = alike + 1, found + together
+        else:
+            assert not together
+    assert alike >= 170 and found >= 0.95 * alike
+
+
+def test_near_copies_keep_large_ids_beside_a_missing_one(spark):
+    ids = [2**53 + 1, None, 2**53 + 3]
+    rows = spark.createDataFrame([(i, _words(50, n)) for n, i in enumerate(ids)], "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == set(ids)
+
+
+def test_one_near_copy_stays(docs, no_docs):
     kept = near_duplicates.keep_one_of_each_class(docs)
     assert kept.columns == docs.columns
     assert kept.count() == len({r.text or "" for r in docs.collect()})

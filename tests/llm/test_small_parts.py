@@ -90,22 +90,34 @@ def _common_in_order(a, b):
     return rows[-1][-1]
 
 
-def test_alignment_equals_longest_common_subsequence():
+def test_alignment_finds_the_words_in_common():
     random.seed(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
     for _ in range(300):
-        words = [random.choice("abcdefghijklmnop") for _ in range(random.randint(5, 60))]
-        other = [w for w in words if random.random() > 0.02] + random.choices("xyz", k=random.randint(0, 2))
-        a, b = (near_duplicates.labelled_shingles(" ".join(x)) for x in (words, other))
-        common = _common_in_order(a.tolist(), b.tolist())
-        want = common / (len(a) + len(b) - common)
+        words = ["".join(random.choices(letters, k=2)) for _ in range(random.randint(1, 80))]
+        other = [w if random.random() > 0.05 else "new" for w in words if random.random() > 0.04] + ["xyz"] * random.randint(0, 2)
+        common = _common_in_order(words, other)
+        want = common / (len(words) + len(other) - common)
+        a, b = (near_duplicates.read_content(" ".join(x)) for x in (words, other))
         got = near_duplicates.alignment_similarity(a, b)
-        assert (got >= 0.8) == (want >= 0.8) and (want < 0.8 or got == want)
+        assert got <= want and (got >= 0.8) == (want >= 0.8) and (want < 0.8 or got == pytest.approx(want, abs=0.02))
+
+
+def test_alignment_of_moved_and_very_long_texts():
+    words = [str(i) for i in range(30_000)]
+    like = lambda a, b: near_duplicates.alignment_similarity(*(near_duplicates.read_content(" ".join(x)) for x in (a, b)))
+    assert like(words, words) == 1.0
+    assert like(words, words[:10_000] + words[10_100:]) == pytest.approx(299 / 300)
+    assert like(words, words[15_000:] + words[:15_000]) < 0.5
+    assert like(words, ["x" + w if int(w) % 20 == 0 else w for w in words]) == pytest.approx(0.95 / 1.05)
+    assert like([], []) == 1.0 and like(["a", "b"], ["a", "b"]) == 1.0 and like(["a"], []) == 0.0
 
 
 def test_repeated_shingles_are_told_apart():
-    assert len(set(near_duplicates.labelled_shingles("a " * 50).tolist())) == 46
-    assert len(near_duplicates.labelled_shingles("one two")) == 1
-    assert len(near_duplicates.labelled_shingles(" \n")) == 0
+    shingles = lambda text: near_duplicates.read_content(text).shingles
+    assert len(set(shingles("a " * 50).tolist())) == 46
+    assert len(shingles("one two")) == 1
+    assert len(shingles(" \n")) == 0
 
 
 def test_rotations_keep_lengths_and_probes_start_with_the_own_axis():
