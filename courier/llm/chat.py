@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.exact_ids import map_with_exact_ids
+
 ESCAPE = "\\"
 
 
@@ -24,7 +26,8 @@ class ChatTemplate:
     """How each role's turns are marked, which of them are trained on, and which turn may follow which.
 
     ``marks`` has the control strings before and after a text, by role; a role
-    that it lacks, or a null one, takes those of ``other``.  ``follows`` has the
+    that it lacks, or a null one, takes those of ``other``, whose middle string stands
+    between the role's name and the text.  ``follows`` has the
     roles allowed after each role, and after ``None``, the start.  ``ends`` has
     the roles a conversation may end with.
     """
@@ -36,7 +39,7 @@ class ChatTemplate:
             "assistant": ("<s>", "</s>"),
         }
     )
-    other: tuple[str, str] = ("[TURN]", "[/TURN]")
+    other: tuple[str, str, str] = ("[TURN]", "[SAYS]", "[/TURN]")
     trained: tuple[str, ...] = ("assistant",)
     follows: dict[str | None, tuple[str, ...]] = field(
         default_factory=lambda: {
@@ -48,10 +51,34 @@ class ChatTemplate:
     )
     ends: tuple[str, ...] = ("assistant",)
 
-    def controls(self) -> re.Pattern:
-        """Any control string, or the escape character itself."""
-        strings = {mark for pair in [*self.marks.values(), self.other] for mark in pair} | {ESCAPE}
-        return re.compile("|".join(sorted(map(re.escape, strings), key=len, reverse=True)))
+    def controls(self, *more: str) -> re.Pattern:
+        """Any control string, or one of ``more``, as the pattern's only group."""
+        strings = {mark for marks in [*self.marks.values(), self.other] for mark in marks} | set(more)
+        return re.compile(f"({'|'.join(sorted(map(re.escape, strings), key=len, reverse=True))})")
+
+    def around(self, role: str | None, escapes: re.Pattern) -> tuple[str, str]:
+        """What stands before and after a text of ``role``."""
+        if role in self.marks:
+            return self.marks[role]
+        opens, says, closes = self.other
+        return opens + self.escape(role or "", escapes) + says, closes
+
+    def read(self, formatted: str, controls: re.Pattern) -> Iterator[tuple[str, str]]:
+        """The role and text of every turn in a formatted text; a missing role comes back empty."""
+        roles = {opens: (role, closes) for role, (opens, closes) in self.marks.items()}
+        pieces = iter(controls.split(formatted))
+        while (outside := next(pieces)) == "" and (opens := next(pieces, None)) is not None:
+            if opens == self.other[0]:
+                role, says, closes = unescape(next(pieces)), next(pieces), self.other[2]
+                fine = says == self.other[1]
+            else:
+                (role, closes), fine = roles.get(opens, (None, None)), opens in roles
+            text = next(pieces)
+            if not fine or next(pieces, None) != closes:
+                raise ValueError(f"a turn that opens with {opens} does not end as the template says")
+            yield role, unescape(text)
+        if outside:
+            raise ValueError("text outside of all turns")
 
     def escape(self, text: str, controls: re.Pattern) -> str:
         """``text`` with the escape character inside every control string, after its first character.
@@ -71,7 +98,7 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
-SEGMENTS = "conv_id bigint, place bigint, turn_no bigint, role string, part string, text string, loss boolean, in_order boolean"
+SEGMENTS = "place bigint, turn_no bigint, role string, part string, text string, loss boolean, in_order boolean"
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -100,17 +127,17 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        controls = template.controls()
+        escapes = template.controls(ESCAPE)
         waiting = None  # the latest turn, kept until it is known whether another one follows
         conv: object = object()
         state, number, fine = None, 0, True
-        columns = [name.split()[0] for name in SEGMENTS.split(", ")]
+        columns = ["conv_id", *(name.split()[0] for name in SEGMENTS.split(", "))]
 
         def emit(turn: tuple, last: bool) -> list[tuple]:
             conv_id, number, role, text, fine = turn
-            before, after = template.marks.get(role, template.other)
+            before, after = template.around(role, escapes)
             fine = fine and (not last or role in template.ends)
-            body = template.escape(text, controls)
+            body = template.escape(text, escapes)
             parts = (("open", before, False), ("body", body, role in template.trained), ("close", after, False))
             return [
                 (conv_id, 3 * number + i, number, role, part, out, loss, fine) for i, (part, out, loss) in enumerate(parts)
@@ -119,7 +146,6 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
         for batch in batches:
             out = []
             for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
-                conv_id = None if pd.isna(conv_id) else int(conv_id)
                 role = None if pd.isna(role) else role
                 starts = conv_id != conv
                 if waiting is not None:
@@ -129,29 +155,32 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
                 fine = fine and role in template.follows.get(state, ())
                 waiting, state, number = (conv_id, number, role, text, fine), role, number + 1
             if out:
-                yield pd.DataFrame(out, columns=columns).astype({"conv_id": "Int64"})
+                yield pd.DataFrame(out, columns=columns)
         if waiting is not None:
-            yield pd.DataFrame(emit(waiting, True), columns=columns).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(emit(waiting, True), columns=columns)
 
-    return ordered.mapInPandas(segments, SEGMENTS)
+    return map_with_exact_ids(ordered, segments, "conv_id", SEGMENTS)
 
 
-def summarise_formatted(segments: DataFrame) -> DataFrame:
+def summarise_formatted(segments: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """What the formatted conversations say when they are read back, one row per conversation.
 
-    ``turns_sha256`` digests each turn's role and unescaped text, each followed
-    by a line feed; ``loss_chars`` and ``loss_sha256`` cover the unescaped text
+    Roles and texts are taken from the formatted text alone, by the marks of its
+    ``template``; text that doesn't follow them is an error.
+    ``turns_sha256`` digests each turn's role and text, each followed by a line feed; ``loss_chars`` and ``loss_sha256`` cover the unescaped text
     under the loss flag; ``formatted_chars`` counts the formatted text's code
     points; ``in_order`` tells whether all turns were allowed.  ``segments`` must
     come straight from :func:`format_conversations`, whose order is used.
     """
+    template = template or ChatTemplate()
     schema = (
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+        "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint, in_order boolean"
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, row = object(), None
+        controls = template.controls()
+        conv, row, formatted = object(), None, ""
         turns_hash = loss_hash = None
 
         def done() -> dict:
@@ -159,9 +188,8 @@ def summarise_formatted(segments: DataFrame) -> DataFrame:
 
         for batch in batches:
             out = []
-            columns = (batch[name] for name in ("conv_id", "role", "part", "text", "loss", "in_order"))
-            for conv_id, role, part, text, loss, in_order in zip(*columns):
-                conv_id = None if pd.isna(conv_id) else int(conv_id)
+            columns = (batch[name] for name in ("conv_id", "part", "text", "loss", "in_order"))
+            for conv_id, part, text, loss, in_order in zip(*columns):
                 if conv_id != conv:
                     if row is not None:
                         out.append(done())
@@ -169,16 +197,19 @@ def summarise_formatted(segments: DataFrame) -> DataFrame:
                     row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "in_order": True}
                 row["formatted_chars"] += len(text)
                 row["in_order"] &= bool(in_order)
-                if part == "body":
+                if loss:
                     plain = unescape(text)
-                    row["n_turns"] += 1
-                    turns_hash.update(f"{'' if pd.isna(role) else role}\n{plain}\n".encode())
-                    if loss:
-                        row["loss_chars"] += len(plain)
-                        loss_hash.update(plain.encode())
+                    row["loss_chars"] += len(plain)
+                    loss_hash.update(plain.encode())
+                formatted += text
+                if part == "close":
+                    for role, plain in template.read(formatted, controls):
+                        row["n_turns"] += 1
+                        turns_hash.update(f"{role}\n{plain}\n".encode())
+                    formatted = ""
             if out:
-                yield pd.DataFrame(out).astype({"conv_id": "Int64"})
+                yield pd.DataFrame(out)
         if row is not None:
-            yield pd.DataFrame([done()]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([done()])
 
-    return segments.mapInPandas(read, schema)
+    return map_with_exact_ids(segments, read, "conv_id", schema)

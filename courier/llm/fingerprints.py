@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.exact_ids import map_with_exact_ids
+
 EXACT = 4
 COUNTERS = 256
 _SALTS = np.random.default_rng(7).integers(0, 1 << 64, size=COUNTERS // 64, dtype=np.uint64)
@@ -143,7 +145,7 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     placed = with_successors(texts, parts)
     ordered = placed.repartition("part").sortWithinPartitions("part", "guest", F.col("doc_id").desc_nulls_last(), "tie")
     schema = (
-        "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
     )
 
@@ -161,7 +163,7 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
                     digest = hashlib.sha256((old_text[:keep] + end).encode()).hexdigest()
                     likeness = old.likeness(edited), old.likeness(own)
                     out.append((old_id, len(old_text), digest, str(old), str(edited), *likeness))
-                before = None if guest else (doc_id if pd.notna(doc_id) else None, text, part, own)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
+                before = None if guest else (doc_id, text, part, own)
+            yield pd.DataFrame(out, columns=["doc_id", *(c.split()[0] for c in schema.split(", "))])
 
-    return ordered.select("doc_id", "text", "part", "guest").mapInPandas(compare, schema)
+    return map_with_exact_ids(ordered.select("doc_id", "text", "part", "guest"), compare, "doc_id", schema)

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.llm.exact_ids import map_with_exact_ids
 from courier.llm.memory import releasing
 
 # The character that stands for a space in the pieces of a model file.
@@ -192,7 +193,7 @@ def encode_documents(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
     empty result.
     """
     edits = "array<struct<at:int,dropped:int,pieces:array<int>>>"
-    schema = f"doc_id bigint, score double, pieces array<int>, others array<struct<score:double,edits:{edits}>>"
+    schema = f"score double, pieces array<int>, others array<struct<score:double,edits:{edits}>>"
 
     @releasing
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,11 +205,11 @@ def encode_documents(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
                     (score, best), *others = lattice.encode(text)
                     rows.append((score, list(best[0][2]) if best else [], [_as_row(*other) for other in others]))
                 frame = pd.DataFrame(rows, columns=["score", "pieces", "others"])
-                frame.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
+                frame.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield frame
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(encode, schema)
+    return map_with_exact_ids(rows, encode, "doc_id", schema)
 
 
 def _as_row(score: float, edits: list[tuple[int, int, tuple[int, ...]]]) -> dict:

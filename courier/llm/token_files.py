@@ -168,7 +168,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         rows.withColumn("tie", F.xxhash64("text"))
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
-        .select(F.spark_partition_id().alias("number"), "doc_id", "text")
+        # As text, since pandas would make floats of ids beside a null one.
+        .select(F.spark_partition_id().alias("number"), F.col("doc_id").cast("string").alias("doc_id"), "text")
     )
     end = pack_ids([end_id])
 
@@ -208,11 +209,12 @@ def read_token_files(listing: DataFrame) -> DataFrame:
             for path, start in zip(batch["path"], batch["before"]):
                 rows = []
                 for doc_id, ids in TokenFile(path).documents():
-                    rows.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+                    rows.append((None if doc_id is None else str(doc_id), start, len(ids), zlib.crc32(ids.tobytes())))
                     start += len(ids)
                 frame = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-                yield frame.astype({"doc_id": "Int64"})
+                yield frame
 
-    return files.repartition(max(1, listing.count())).mapInPandas(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    found = files.repartition(max(1, listing.count())).mapInPandas(
+        read, "doc_id string, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

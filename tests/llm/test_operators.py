@@ -192,10 +192,19 @@ def test_near_copies_share_a_class(spark, docs, no_docs):
     assert alike >= 170 and found >= 0.95 * alike
 
 
-def test_near_copies_keep_large_ids_beside_a_missing_one(spark):
+def test_large_ids_stay_exact_beside_a_missing_one(spark, out_dir):
     ids = [2**53 + 1, None, 2**53 + 3]
-    rows = spark.createDataFrame([(i, _words(50, n)) for n, i in enumerate(ids)], "doc_id bigint, text string").coalesce(1)
-    assert {r.doc_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == set(ids)
+    docs = spark.createDataFrame([(i, _words(50, n)) for n, i in enumerate(ids)], "doc_id bigint, text string").coalesce(1)
+    turns = docs.select(chat.F.col("doc_id").alias("conv_id"), chat.F.lit(0).alias("turn"), chat.F.lit("user").alias("role"), "text")
+    results = [
+        near_duplicates.near_duplicate_classes(docs),
+        fingerprints.compare_with_edits(docs, parts=1),
+        segmentation.encode_documents(docs, tokenizer_file("piece_bpe_32k.model")),
+        token_files.read_token_files(token_files.write_token_files(docs, tokenizer_file(), out_dir)),
+        chat.summarise_formatted(chat.format_conversations(turns.coalesce(1))).withColumnRenamed("conv_id", "doc_id"),
+    ]
+    for result in results:
+        assert {r.doc_id for r in result.select("doc_id").collect()} == set(ids)
 
 
 def test_one_near_copy_stays(docs, no_docs):

@@ -44,8 +44,8 @@ def test_pairs_are_replaced_until_none_is_frequent():
 
 def test_escaped_text_has_no_control_strings_and_comes_back():
     template = chat.ChatTemplate()
-    controls = template.controls()
-    marks = [mark for pair in template.marks.values() for mark in pair]
+    controls = template.controls(chat.ESCAPE)
+    marks = [mark for pair in [*template.marks.values(), template.other] for mark in pair]
     random.seed(1)
     for _ in range(3000):
         text = "".join(random.choices([*marks, "\\", "<", "/s>", "[", "INST]", "x"], k=6))
@@ -54,6 +54,25 @@ def test_escaped_text_has_no_control_strings_and_comes_back():
         assert chat.unescape(escaped) == text
 
 
+def test_formatted_turns_are_read_back_from_their_marks():
+    template = chat.ChatTemplate()
+    escapes, controls = template.controls(chat.ESCAPE), template.controls()
+    marks = [mark for pair in [*template.marks.values(), template.other] for mark in pair]
+    random.seed(7)
+    for _ in range(1000):
+        # Made-up turns full of control strings, some of roles that the template lacks.
+        said = lambda: "".join(random.choices([*marks, "\\", "<", "[", "x", "\n"], k=random.randint(0, 5)))
+        turns = [(random.choice(["user", "assistant", "system", "", "tool", said()]), said()) for _ in range(3)]
+        formatted = ""
+        for role, text in turns:
+            before, after = template.around(role, escapes)
+            formatted += before + template.escape(text, escapes) + after
+        assert list(template.read(formatted, controls)) == turns
+    for wrong in ("[INST]hi</s>", "hi", "[INST]hi[/INST]x", "[/INST]hi", "[TURN]a[/TURN]", "[INST]hi"):
+        with pytest.raises(ValueError):
+            list(template.read(wrong, controls))
+
+
 def test_fingerprints_add_up():
     a, b, c = "one two three four", "five six", "seven eight nine"
     whole = fingerprints.fingerprint("\n".join([a, b, c]))
