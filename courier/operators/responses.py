@@ -31,9 +31,9 @@ from courier.schema import PAIR_COLUMNS, TIMED_PAIR_COLUMNS
 from courier.sources.journal import EMAILS_CTE as _E
 
 
-# Comparisons of messages that one task makes for one address pair.
+# Comparisons of messages that one task makes for one address pair, or one reply key and responder.
 TASK_COMPARISONS = 20_000_000
-# Busy address pairs that are broadcast; more of them are joined by a shuffle.
+# Busy groups that are broadcast; more of them are joined by a shuffle.
 BROADCAST_PAIRS = 100_000
 # Time spans, in seconds, in which the fastest responses are looked for before all pairs are.
 SPANS = (3600, 7 * 86400)
@@ -96,29 +96,38 @@ def _answers() -> F.Column:
     )
 
 
-def _busy_pairs(o: DataFrame, r: DataFrame) -> DataFrame:
-    """Address pairs with more comparisons than one task should make, and into how many ``parts`` to divide them."""
-    there = o.groupBy(F.col("original_sender").alias("a"), F.col("o_recipient").alias("b")).agg(F.count(F.lit(1)).alias("there"))
-    back = r.groupBy(F.col("r_recipient").alias("a"), F.col("responder").alias("b")).agg(F.count(F.lit(1)).alias("back"))
+def _busy_groups(o: DataFrame, r: DataFrame, same: list[tuple[str, str]]) -> DataFrame:
+    """Groups of equal ``same`` columns with more comparisons than one task should make, and into how many ``parts`` to divide them."""
+    there = o.groupBy(*(F.col(left).alias(f"g{i}") for i, (left, _) in enumerate(same))).agg(F.count(F.lit(1)).alias("there"))
+    back = r.groupBy(*(F.col(right).alias(f"g{i}") for i, (_, right) in enumerate(same))).agg(F.count(F.lit(1)).alias("back"))
     parts = F.ceil(F.col("there") * F.col("back") / F.lit(TASK_COMPARISONS)).cast("int")
-    return there.join(back, ["a", "b"]).select("a", "b", parts.alias("parts")).where(F.col("parts") > 1)
+    groups = [f"g{i}" for i in range(len(same))]
+    return there.join(back, groups).select(*groups, parts.alias("parts")).where(F.col("parts") > 1)
 
 
-def _address_join(o: DataFrame, r: DataFrame, same: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Pairs whose addresses match crosswise, and whose columns in ``same`` are equal, that meet the other conditions."""
-    busy = _busy_pairs(o, r)
-    same = [("o_recipient", "responder"), ("original_sender", "r_recipient"), *(same or [])]
+def _divided_join(o: DataFrame, r: DataFrame, busy_on: list[tuple[str, str]], same: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``o`` and ``r`` joined where the columns of ``busy_on`` and ``same`` are equal.
+
+    The originals of a busy group of ``busy_on`` are divided among several tasks, each of which gets all its responses.
+    """
+    busy = _busy_groups(o, r, busy_on)
+    same = [*busy_on, *(same or [])]
     few = busy.limit(BROADCAST_PAIRS + 1).collect()
     if few:
         if len(few) <= BROADCAST_PAIRS:
             busy = F.broadcast(o.sparkSession.createDataFrame(few, busy.schema))
-        mine = (F.col("original_sender") == F.col("a")) & (F.col("o_recipient") == F.col("b"))
-        theirs = (F.col("r_recipient") == F.col("a")) & (F.col("responder") == F.col("b"))
+        mine = [F.col(left) == F.col(f"g{i}") for i, (left, _) in enumerate(busy_on)]
+        theirs = [F.col(right) == F.col(f"g{i}") for i, (_, right) in enumerate(busy_on)]
         parts = F.coalesce("parts", F.lit(1))
-        o = o.join(busy, mine, "left").withColumn("o_part", F.pmod(F.xxhash64("original_key"), parts)).drop("a", "b", "parts")
-        r = r.join(busy, theirs, "left").withColumn("r_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("a", "b", "parts")
+        o = o.join(busy, mine, "left").withColumn("o_part", F.pmod(F.xxhash64("original_key"), parts)).drop(*busy.columns)
+        r = r.join(busy, theirs, "left").withColumn("r_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop(*busy.columns)
         same.append(("o_part", "r_part"))
-    return o.join(r, [o[left] == r[right] for left, right in same], "inner").where(_answers())
+    return o.join(r, [o[left] == r[right] for left, right in same], "inner")
+
+
+def _address_join(o: DataFrame, r: DataFrame, same: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Pairs whose addresses match crosswise, and whose columns in ``same`` are equal, that meet the other conditions."""
+    return _divided_join(o, r, [("original_sender", "r_recipient"), ("o_recipient", "responder")], same).where(_answers())
 
 
 def exact_pairs_with_keys(emails: DataFrame) -> DataFrame:
@@ -255,7 +264,8 @@ def valid_responses(emails: DataFrame) -> DataFrame:
     """Every keyed candidate (o, r) with each response condition as a boolean.
 
     Candidates: distinct messages with non-null subjects, equal reply keys and
-    ``r.sender`` among ``o``'s recipients (self-addressed mail included).
+    ``r.sender`` among ``o``'s recipients (self-addressed mail included).  Where one
+    responder has very many messages under one reply key, several tasks share them.
     """
     base = emails.where(F.col("subject").isNotNull())
     o = base.select(
@@ -274,8 +284,8 @@ def valid_responses(emails: DataFrame) -> DataFrame:
         F.col("recipients").alias("r_recipients"),
         reply_key(F.col("subject")).alias("r_reply_key"),
     )
-    cond = (o["o_reply_key"] == r["r_reply_key"]) & (o["o_recipient"] == r["responder"])
-    cand = o.join(r, cond, "inner").where(F.col("original_key") != F.col("response_key"))
+    cand = _divided_join(o, r, [("o_reply_key", "r_reply_key"), ("o_recipient", "responder")])
+    cand = cand.where(F.col("original_key") != F.col("response_key"))
     contained = F.col("response_subject").contains(F.col("original_subject"))
     later = F.col("response_ts") > F.col("original_ts")
     other = F.col("responder") != F.col("original_sender")

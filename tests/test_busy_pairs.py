@@ -1,5 +1,7 @@
 """Address pairs that write to each other all the time, and fastest responses that are slow."""
 
+from pyspark.sql import functions as F
+
 from courier.operators import responses
 from courier.schema import EMAIL_SCHEMA
 
@@ -17,11 +19,32 @@ def test_busy_pair_is_divided_and_keeps_its_pairs(spark, monkeypatch):
     keyed = bag(responses.match_responses_keyed(emails).collect())
     monkeypatch.setattr(responses, "TASK_COMPARISONS", 10_000)
     o, r = responses.original_side(emails), responses.response_side(emails)
-    assert {(x.a, x.b): x.parts for x in responses._busy_pairs(o, r).collect()} == {("a", "b"): 9, ("b", "a"): 9}
+    busy = responses._busy_groups(o, r, [("original_sender", "r_recipient"), ("o_recipient", "responder")])
+    assert {(x.g0, x.g1): x.parts for x in busy.collect()} == {("a", "b"): 9, ("b", "a"): 9}
     assert bag(responses.match_responses_exact(emails).collect()) == plain
     assert bag(responses.match_responses_keyed(emails).collect()) == keyed
 
 
+def test_candidates_of_a_common_subject_are_spread_over_tasks(spark, monkeypatch):
+    # 200 senders write to b under one subject, and b writes to each under the same one.
+    rows = [(f"a{i}", ["b"], i) for i in range(200)] + [("b", [f"a{i}"], 100 + i) for i in range(200)]
+    emails = _emails(spark, rows).cache()
+    plain = bag(responses.valid_responses(emails).collect())
+    # Each of b's messages with each one to b, and each sender's with the one from b.
+    assert len(plain) == 200 * 200 + 200
+    monkeypatch.setattr(responses, "TASK_COMPARISONS", 2_000)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        divided = responses.valid_responses(emails)
+        assert bag(divided.collect()) == plain
+        per_task = divided.groupBy(F.spark_partition_id()).count().collect()
+        assert len(per_task) >= 4 and max(row["count"] for row in per_task) < 20_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_fastest_responses_may_be_months_apart(spark):
     month = 30 * 86400
     rows = [("a", ["b"], 0), ("b", ["a"], 2 * month), ("c", ["d"], 0), ("d", ["c"], month), ("e", ["f"], 0), ("f", ["e"], 7)]
