@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courier.operators.ingest import decode_text, parse_with_reasons
+from courier.operators.ingest import decode_headers, parse_with_reasons
 from courier.plans.archive import IngestResult, check_partition
 from courier.schema import EMAIL_COLUMNS
 from courier.sources.files import is_message_path, keep_listed
@@ -42,7 +42,7 @@ def incremental_ingest(
     fresh_paths = identity.join(before, FILE_IDENTITY, "left_anti").select("path")
     fresh = keep_listed(now, fresh_paths).select("path", "content")
 
-    parsed = write_table(parse_with_reasons(decode_text(fresh)), f"{out_dir}/parsed")
+    parsed = write_table(parse_with_reasons(decode_headers(fresh)), f"{out_dir}/parsed")
     kept_emails = previous.emails.join(unchanged.withColumnRenamed("path", "msg_key"), "msg_key", "left_semi")
     kept_quarantine = previous.quarantine.join(unchanged, "path", "left_semi")
     emails = write_table(

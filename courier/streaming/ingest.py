@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.operators.ingest import decode_text, parse_with_reasons
+from courier.operators.ingest import decode_headers, parse_with_reasons
 from courier.schema import EMAIL_COLUMNS
 from courier.sources.files import MissingFileError, is_message_path, keep_listed, uri_to_path
 
@@ -26,7 +26,7 @@ class IngestSink:
     def write(self, selected: DataFrame, batch_id: int) -> None:
         spark = selected.sparkSession
         parsed_path = f"{self.root}/parsed/batch={batch_id}"
-        parse_with_reasons(decode_text(selected)).write.mode("overwrite").parquet(parsed_path)
+        parse_with_reasons(decode_headers(selected)).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
         parsed.where(F.col("reason").isNull()).select(*EMAIL_COLUMNS).write.mode("overwrite").parquet(
             f"{self.root}/emails/batch={batch_id}"
