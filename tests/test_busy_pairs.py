@@ -25,6 +25,19 @@ def test_busy_pair_is_divided_and_keeps_its_pairs(spark, monkeypatch):
     assert bag(responses.match_responses_keyed(emails).collect()) == keyed
 
 
+def test_few_rows_are_sent_twice_when_one_address_writes_far_more(spark, monkeypatch):
+    # 5 messages there and 2,000 back: cutting only the 5 would send the 2,000 to every part.
+    rows = [("a", ["b"], i) for i in range(5)] + [("b", ["a"], 10 + i) for i in range(2000)]
+    emails = _emails(spark, rows).cache()
+    monkeypatch.setattr(responses, "TASK_COMPARISONS", 1_000)
+    o, r = responses.original_side(emails), responses.response_side(emails)
+    for busy in responses._busy_groups(o, r, [("original_sender", "r_recipient"), ("o_recipient", "responder")]).collect():
+        there, back = (5, 2000) if busy.g0 == "a" else (2000, 5)
+        assert busy.o_parts * busy.r_parts >= busy.parts == 10
+        assert there * busy.r_parts + back * busy.o_parts <= 2 * (there + back)
+    assert responses.match_responses_exact(emails).count() == 5 * 2000
+
+
 def test_candidates_of_a_common_subject_are_spread_over_tasks(spark, monkeypatch):
     # 200 senders write to b under one subject, and b writes to each under the same one.
     rows = [(f"a{i}", ["b"], i) for i in range(200)] + [("b", [f"a{i}"], 100 + i) for i in range(200)]
