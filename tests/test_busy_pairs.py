@@ -65,3 +65,11 @@ def test_fastest_responses_may_be_months_apart(spark):
     for find in (responses.fastest_responses_exact, responses.fastest_responses_keyed):
         assert [r.response_seconds for r in find(emails, 1).collect()] == [7]
         assert [r.response_seconds for r in find(emails, 3).orderBy("rank").collect()] == [7, month, 2 * month]
+
+
+def test_only_messages_near_an_answer_are_searched_for_the_fastest(spark):
+    # c never answers and f answers late, so neither their mail nor what they got needs to be paired.
+    rows = [("a", ["b", "c"], 100), ("b", ["a"], 130), ("a", ["c"], 131), ("e", ["f"], 0), ("f", ["e"], 500), ("b", ["b"], 131)]
+    emails = _emails(spark, rows)
+    for with_key in (False, True):
+        assert {r.msg_key for r in responses._near_answers(emails, 60, with_key).collect()} == {"k00000", "k00001"}
