@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courier.operators.keys import filter_by_keys
@@ -25,23 +25,25 @@ class HistoryTable:
         self.batches = VersionedTable(spark, f"{root.rstrip('/')}/batches")
         self.snapshots = VersionedTable(spark, f"{root.rstrip('/')}/snapshots")
 
-    def _since_snapshot(self) -> tuple[DataFrame | None, DataFrame | None, int]:
-        """The last snapshot, the latest histories written after it, and their number of batches."""
+    def _since_snapshot(self) -> tuple[int | None, list[int]]:
+        """The number of the last snapshot and those of the batches written after it."""
         last = self.snapshots.latest_version()
-        base = None if last is None else self.snapshots.read(last)
-        numbers = [number for number in self.batches.committed() if last is None or number > last]
+        return last, [number for number in self.batches.committed() if last is None or number > last]
+
+    def read(self) -> DataFrame | None:
+        """The whole history, or None before the first batch."""
+        last, numbers = self._since_snapshot()
         changed = None
         for number in numbers:
             batch = self.batches.read(number).withColumn("_batch", F.lit(number))
             changed = batch if changed is None else changed.unionByName(batch)
-        if changed is not None:
-            newest = F.max("_batch").over(Window.partitionBy("msg_key"))
-            changed = changed.withColumn("_newest", newest).where("_batch = _newest").drop("_batch", "_newest")
-        return base, changed, len(numbers)
-
-    def read(self) -> DataFrame | None:
-        """The whole history, or None before the first batch."""
-        base, changed, _ = self._since_snapshot()
+        if len(numbers) > 1:
+            # Few messages come in several batches: find their older histories by the keys alone and leave those out.
+            batches = changed.groupBy("msg_key").agg(F.sort_array(F.collect_set("_batch")).alias("b")).where(F.size("b") > 1)
+            older = batches.select("msg_key", F.explode(F.slice("b", F.lit(1), F.size("b") - 1)).alias("_batch"))
+            changed = filter_by_keys(changed, older, ["msg_key", "_batch"], "left_anti")
+        changed = None if changed is None else changed.drop("_batch")
+        base = None if last is None else self.snapshots.read(last)
         if base is None or changed is None:
             return changed if base is None else base
         return filter_by_keys(base, changed, "msg_key", "left_anti").unionByName(changed)
@@ -51,5 +53,5 @@ class HistoryTable:
         history = self.read()
         touched = None if history is None else filter_by_keys(history, batch.select("msg_key"), "msg_key")
         self.batches.commit(merge_history(touched, batch), number)
-        if self._since_snapshot()[2] >= SNAPSHOT_EVERY:
+        if len(self._since_snapshot()[1]) >= SNAPSHOT_EVERY:
             self.snapshots.commit(self.read(), self.batches.latest_version())

@@ -103,7 +103,8 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     versions = batch.select("msg_key", F.col("ingest_ts").alias("valid_from"), *fields)
     if history is not None:
         versions = history.select(*versions.columns).unionByName(versions)
-    versions = versions.dropDuplicates(["msg_key", "valid_from"])
+    # Dealt by message once, for both dropping the copies and numbering the versions.
+    versions = versions.repartition("msg_key").dropDuplicates(["msg_key", "valid_from"])
     window = Window.partitionBy("msg_key").orderBy("valid_from")
     return versions.select(
         "msg_key",

@@ -52,6 +52,25 @@ def test_history_takes_late_and_repeated_batches(spark, out_dir, monkeypatch):
     assert {row.msg_key for row in table.batches.read(1).select("msg_key").collect()} == keys and len(keys) < 7
 
 
+def test_history_deals_whole_rows_once_and_reads_them_back_in_place(spark, out_dir):
+    schema = "msg_key string, email_id string, mailbox string, sender string, recipients array<string>, subject string, sent_ts long, ingest_ts timestamp"
+    times = [(f"k{i % 7}", datetime.datetime(2020, 1, 1 + i)) for i in range(20)]
+    rows = spark.createDataFrame([(key, None, "m", "s", ["b"], "x", 1, time) for key, time in times], schema)
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert exchanges(journal.merge_history(None, rows)) == 1
+    table = history.HistoryTable(spark, out_dir)
+    table.merge(rows.where("msg_key < 'k4'"))
+    table.merge(rows.where("msg_key > 'k2'"))
+    read = table.read()
+    # Only keys are dealt out, and no row is sorted to find its message's latest history.
+    assert "Window" not in read._jdf.queryExecution().executedPlan().toString()
+    assert bag(read.where("msg_key > 'k3'").collect()) == bag(journal.merge_history(None, rows.where("msg_key > 'k3'")).collect())
+    assert read.count() == 20
+
+
 def test_centrality_equals_a_dense_solution(spark):
     rng = random.Random(2)
     people = [f"p{i}" for i in range(25)]
