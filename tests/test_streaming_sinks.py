@@ -111,6 +111,21 @@ def test_threads_split_and_merge_as_corrections_arrive(spark, out_dir):
     assert {r.msg_key: (r.thread_key, r.thread_size) for r in threads.read(spark).collect()} == seen[2]
 
 
+def test_pairs_of_a_batch_merge_the_table_once(spark, out_dir, monkeypatch):
+    from courier.streaming.journal import PairLogSink
+
+    current, kept = CurrentTableSink(f"{out_dir}/current"), []
+    pairs = PairLogSink(current, f"{out_dir}/pairs", "exact")
+    touching = pairs._pairs_touching
+    monkeypatch.setattr(pairs, "_pairs_touching", lambda emails, touched: kept.append(emails.is_cached) or touching(emails, touched))
+    # Made-up messages: b answers a.
+    batch = _changes(spark, [(1, "o", None, "m", "a", ["b"], "plan", 0, 1), (1, "r", None, "m", "b", ["a"], "Re: plan", 10, 1)])
+    for sink in (current, pairs):
+        sink.apply(batch, 0)
+    assert kept == [True]
+    assert [(r.original_key, r.response_key) for r in pairs.read(spark).collect()] == [("o", "r")]
+
+
 def test_two_versions_in_one_batch_and_a_later_correction(spark, out_dir):
     # Made-up messages: the first batch has a version without a send time and a newer one with it.
     schema = "msg_key string, email_id string, mailbox string, sender string, recipients array<string>, subject string, sent_ts bigint, ingest_ts timestamp"
