@@ -256,3 +256,18 @@ def test_small_groups_are_taken_whole():
     assert toxicity.even_shares([900, 10, 400, 0], 500) == [245, 10, 245, 0]
     assert toxicity.even_shares([3, 4], 100) == [3, 4]
     assert toxicity.even_shares([], 100) == []
+
+
+def test_further_segmentations_are_looked_for_only_where_they_can_matter(monkeypatch):
+    lattice = segmentation.PieceLattice(vocab.tokenizer_file("piece_bpe_32k.model"))
+    words = "the water under old bridges runs slowly towards another distant harbour \u2603".split()
+    for word in words:
+        score, pieces, loss = lattice.best_of_word(" " + word)
+        (best_score, best), *others = lattice.segment_word(" " + word)
+        assert (score, pieces) == (best_score, best)
+        assert loss == (best_score - others[0][0] if others else float("inf"))
+    looked_at = []
+    search = lattice.segment_word
+    monkeypatch.setattr(lattice, "segment_word", lambda word: looked_at.append(word) or search(word))
+    lattice.encode(" ".join(sorted(words, key=lambda word: lattice.best_of_word(" " + word)[2])))
+    assert 0 < len(looked_at) <= 2
