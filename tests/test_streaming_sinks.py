@@ -149,3 +149,21 @@ def test_changes_run_without_python(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/message_log.parquet")
     plan = version_changes(log, log)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+@pytest.mark.parametrize("kind", ["exact", "keyed"])
+def test_fastest_responses_follow_corrections_without_a_pair_log(spark, out_dir, kind):
+    from courier.streaming.journal import FastestResponsesSink
+
+    current = CurrentTableSink(f"{out_dir}/current", snapshot_every=2)
+    fastest = FastestResponsesSink(current, f"{out_dir}/fastest", kind, n=2)
+    # Made-up messages: b answers a after 10, 20 and 3000 seconds; the fastest answer turns out to be to someone else.
+    o = (1, "o", None, "m", "a", ["b"], "plan", 0, 1)
+    r1, r2, r3 = ((1, key, None, "m", "b", ["a"], "Re: plan", sent, 1) for key, sent in (("r1", 10), ("r2", 20), ("r3", 3000)))
+    batches = [[o, r1, r3], [r2], [(-1, *r1[1:]), (1, "r1", None, "m", "b", ["c"], "Re: plan", 10, 2)]]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        for sink in (current, fastest):
+            sink.apply(_changes(spark, rows), batch_id)
+        seen.append([(r["rank"], r.response_key, r.response_seconds) for r in fastest.read(spark).orderBy("rank").collect()])
+    assert seen == [[(1, "r1", 10), (2, "r3", 3000)], [(1, "r1", 10), (2, "r2", 20)], [(1, "r2", 20), (2, "r3", 3000)]]
