@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.operators import responses, traffic
+from courier.operators import traffic
 from courier.streaming.journal import (
     CountViewSink,
     CurrentTableSink,
@@ -42,7 +42,3 @@ def stream_pairs(
     pairs = PairLogSink(current, f"{root}/pairs-{kind}", kind)
     run_changes(journal_stream, [current, pairs], checkpoint)
     return pairs.read(spark)
-
-
-def fastest_from_pairs(pairs: DataFrame, n: int) -> DataFrame:
-    return responses.fastest(pairs, n)
