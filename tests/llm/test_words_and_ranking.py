@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +195,12 @@ def test_neighbours_keep_large_ids(spark):
     found = neighbours.nearest_vectors(table, table.where(f"vec_id <= {rows[1][0]}")).collect()
     assert {row["query_id"] for row in found} == {rows[0][0], rows[1][0]} and len(found) == 10
     assert {row["vec_id"] for row in found} <= {i for i, _ in rows}
+
+
+def test_phrases_are_counted_without_a_python_object_each():
+    every = np.full(1 << 10, 255, np.uint8)
+    found = {}
+    for names, length, hashes, counts in phrases._count_chunk([b"Tea and tea, and tea and"], "en", every, None, 2):
+        assert isinstance(names, pa.Array) and len(names) == len(hashes)
+        found |= {(length, name): n for name, n in zip(names.to_pylist(), counts.tolist(), strict=True)}
+    assert found == {(0, b""): 6, (1, b"tea"): 3, (1, b"and"): 3, (2, b"tea and"): 2, (2, b"and tea"): 2}
