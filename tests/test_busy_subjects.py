@@ -26,3 +26,11 @@ def test_waits_are_summed_up_for_each_response(emails):
     measures = [F.sum("responses"), F.min("min_seconds"), F.max("max_seconds")]
     seconds = F.col("response_seconds")
     assert waits.agg(*measures).first()[:] == pairs.agg(F.count("*"), F.min(seconds), F.max(seconds)).first()[:]
+
+
+def test_unanswered_mail_is_left_out_before_the_walk_through_time(spark, emails):
+    # Made up: c and d write to each other under subjects of their own, so nothing there is an answer.
+    others = [(f"c{i}", None, "c", ["d"], f"north {i}", i) for i in range(9)] + [(f"d{i}", None, "d", ["c"], f"south {i}", 50 + i) for i in range(9)]
+    with_others = emails.unionByName(spark.createDataFrame(others, EMAIL_SCHEMA))
+    assert responses._in_time(with_others).count() == 30 + 20
+    assert responses.response_waits(with_others).count() == 20
